@@ -21,6 +21,11 @@ DECLARED = {
 }
 
 
+#: Text standing for null in written CSV (clean text is lower case, so the
+#: capital N cannot occur in it).
+NULL_MARK = "\\N"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -48,12 +53,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headed CSV folder.
 
-    Null is written unquoted and empty text as a quoted empty string, so that
-    a read with :func:`read_csv` tells them apart.
+    Null is written as ``\\N`` and empty text as a quoted empty string, so that
+    a read with :func:`read_csv` tells them apart (Spark's reader would take a
+    bare or quoted empty field for null).
     """
     (df.write.mode("overwrite")
      .option("header", True)
-     .option("emptyValue", '""')
+     .option("nullValue", NULL_MARK)
      .option("escapeQuotes", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
@@ -66,6 +72,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("header", True)
             .option("enforceSchema", False)
             .option("multiLine", True)
+            .option("nullValue", NULL_MARK)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
