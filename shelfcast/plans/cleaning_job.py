@@ -31,6 +31,22 @@ def clean_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_inventory(raw_table(spark, root))
 
 
+def prepare_training(spark: SparkSession, root: str, out: str,
+                     raw: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the clean table, the holdout with and without label and the
+    training remainder under ``out``; returns them read back."""
+    raw = raw if raw is not None else raw_table(spark, root)
+    clean = write_table(clean_inventory(raw), f"{out}/clean")
+    holdout = write_table(holdout_sample(clean), f"{out}/holdout")
+    return {
+        "clean": clean,
+        "holdout": holdout,
+        "holdout_unlabelled": write_table(holdout_unlabelled(holdout),
+                                          f"{out}/holdout_unlabelled"),
+        "training": write_table(training_remainder(clean, holdout), f"{out}/training"),
+    }
+
+
 def run_clean_job(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
     """All steps of the cleaning job, writing under ``out``; returns the tables."""
     raw = raw_table(spark, root)
@@ -40,15 +56,8 @@ def run_clean_job(spark: SparkSession, root: str, out: str) -> dict[str, DataFra
                                        f"{out}/profile/distinct_values"),
         "missing": write_table(profiling.missing_summary(raw), f"{out}/profile/missing"),
     }
-    clean = write_table(clean_inventory(raw), f"{out}/clean")
-    holdout = write_table(holdout_sample(clean), f"{out}/holdout")
-    tables.update(
-        clean=clean,
-        holdout=holdout,
-        holdout_unlabelled=write_table(holdout_unlabelled(holdout), f"{out}/holdout_unlabelled"),
-        training=write_table(training_remainder(clean, holdout), f"{out}/training"),
-        audit=write_table(profiling.cleaning_audit(raw, clean), f"{out}/audit"),
-    )
+    tables.update(prepare_training(spark, root, out, raw))
+    tables["audit"] = write_table(profiling.cleaning_audit(raw, tables["clean"]), f"{out}/audit")
     return tables
 
 
