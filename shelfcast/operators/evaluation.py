@@ -289,3 +289,14 @@ def metrics_by_segment_sql(blocks: dict[str, list[str]]) -> str:
     return (_sql_rows() + ", x AS (" + " UNION ALL ".join(parts) + ")\n"
             "SELECT model, block, level, " + _sql_select(["rows", "r2", "rmse", "mae"])
             + " FROM x GROUP BY model, block, level")
+
+
+#: Segment metrics over the standard feature table's four nominal blocks.
+METRICS_BY_SEGMENT_SQL = metrics_by_segment_sql({
+    "category": ["category___clothing", "category___electronics", "category___furniture",
+                 "category___groceries", "category___toys"],
+    "region": ["region___east", "region___north", "region___south", "region___west"],
+    "holiday_promotion": ["holiday_promotion___0", "holiday_promotion___1"],
+    "seasonality": ["seasonality___autumn", "seasonality___spring", "seasonality___summer",
+                    "seasonality___winter"],
+})
