@@ -98,9 +98,9 @@ def linear_terms(spark, model: PipelineModel, features: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coef double")
 
 
-def run_linear_job(spark: SparkSession, root: str, out: str) -> dict:
+def run_linear_job(spark: SparkSession, root: str, out: str, fr: DataFrame | None = None) -> dict:
     """Fit, report, store and evaluate the least-squares model under ``out``."""
-    fr = feature_rows(spark, root)
+    fr = fr if fr is not None else feature_rows(spark, root)
     feats = kept(fr)
     model = fit_linear(train_rows(fr), feats)
     model.write().overwrite().save(f"{out}/linear_model")
@@ -159,13 +159,15 @@ def cv_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ forest
 
 
-def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | None = None) -> dict:
-    fr = feature_rows(spark, root)
+def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | None = None,
+                   fr: DataFrame | None = None) -> dict:
+    fr = fr if fr is not None else feature_rows(spark, root)
     feats = kept(fr)
     train = train_rows(fr)
     # Fixed partitioning and row order make the forest repeatable.
-    train = train.repartition(spark.sparkContext.defaultParallelism, "row_id") \
-        .sortWithinPartitions("row_id")
+    order = ["row_id"] if "row_id" in train.columns else [*feats, TARGET]
+    train = train.repartition(spark.sparkContext.defaultParallelism, *order) \
+        .sortWithinPartitions(*order)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol=TARGET,
                                    predictionCol="prediction", cacheNodeIds=True,
