@@ -169,9 +169,14 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
     train = train.repartition(spark.sparkContext.defaultParallelism, *order) \
         .sortWithinPartitions(*order)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    # Node ids are cached (and checkpointed every 10 levels, cutting lineage so
+    # a lost executor costs at most 10 levels); 2 GB of node statistics per
+    # pass lets each scan of the data grow more nodes, so a deep forest needs
+    # fewer scans.
     forest = RandomForestRegressor(featuresCol="features", labelCol=TARGET,
                                    predictionCol="prediction", cacheNodeIds=True,
-                                   checkpointInterval=10, **(settings or FOREST_SETTINGS))
+                                   checkpointInterval=10, maxMemoryInMB=2048,
+                                   **(settings or FOREST_SETTINGS))
     model = Pipeline(stages=[assembler, forest]).fit(train)
     model.write().overwrite().save(f"{out}/forest_model")
     spark.createDataFrame([("random_forest", feats)], "model string, expected_columns array<string>") \
