@@ -19,9 +19,9 @@ from shelfcast.functions.formatting import double_text
 #: Bins of the numeric histograms.
 HISTOGRAM_BINS = 30
 #: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 #: Estimated distinct counts up to this are recounted exactly.
-EXACT_RECOUNT_BELOW = 200
+EXACT_RECOUNT_BELOW = 5000
 #: Accuracy of the approximate percentiles (rank error about 1/accuracy).
 APPROX_ACCURACY = 10000
 
@@ -227,7 +227,9 @@ def distinct_count_approx(raw: DataFrame) -> DataFrame:
     small = [c for c in raw.columns if est[c] <= EXACT_RECOUNT_BELOW]
     structs = []
     for c in raw.columns:
-        value = F.count_distinct(F.col(c)) if c in small else F.lit(est[c])
+        # The sketch bounds these sets to a few thousand values, so holding one
+        # set per column is safe and avoids one row expansion per distinct count.
+        value = F.size(F.collect_set(F.col(c))) if c in small else F.lit(est[c])
         structs.append(F.struct(F.lit(c).alias("column"),
                                 value.cast("long").alias("approx_distinct")))
     return _rows(raw.select(*(small or raw.columns[:1])), structs)

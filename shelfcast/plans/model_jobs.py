@@ -147,18 +147,41 @@ def cv_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     folds = L.moments_by_group(train, feats, TARGET, "fold")
     whole = L.total(folds)
     pred = None
-    for k in sorted(folds):
+    for k in sorted(k for k in folds if k is not None):
         b0, w = L.fit_ols(whole - folds[k])
         fit = R.Fit(f"fold{k}", b0, w, feats)
         pred = (F.when(F.col("fold") == k, _expr(fit)) if pred is None
                 else pred.when(F.col("fold") == k, _expr(fit)))
-    long = train.select(F.col("fold"), F.col(TARGET).alias("label"), pred.alias("prediction"))
+    long = train.where(F.col("fold").isNotNull()).select(
+        F.col("fold"), F.col(TARGET).alias("label"), pred.alias("prediction"))
     return _metrics(long, ["fold"], ("rows", "r2", "rmse", "mae"))
 
 
 # ------------------------------------------------------------------ forest
 
 
+def _megabytes(text: str | None) -> int | None:
+    if not text:
+        return None
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    if text.endswith("b") and text[-2] in units:
+        return int(float(text[:-2]) * units[text[-2]])
+    return int(float(text) / (1024 * 1024))
+
+
+def node_memory_mb(spark: SparkSession) -> int:
+    """Node-statistics budget per forest pass: a quarter of executor memory,
+    between MLlib's default 256 MB and 2 GB."""
+    conf = spark.sparkContext.getConf()
+    mem = _megabytes(conf.get("spark.executor.memory", None)) if not \
+        spark.sparkContext.master.startswith("local") else None
+    mem = mem or _megabytes(conf.get("spark.driver.memory", None)) or 1024
+    return int(max(256, min(2048, mem // 4)))
+
+
 def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | None = None,
                    fr: DataFrame | None = None) -> dict:
     fr = fr if fr is not None else feature_rows(spark, root)
@@ -175,7 +198,7 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
     # fewer scans.
     forest = RandomForestRegressor(featuresCol="features", labelCol=TARGET,
                                    predictionCol="prediction", cacheNodeIds=True,
-                                   checkpointInterval=10, maxMemoryInMB=2048,
+                                   checkpointInterval=10, maxMemoryInMB=node_memory_mb(spark),
                                    **(settings or FOREST_SETTINGS))
     model = Pipeline(stages=[assembler, forest]).fit(train)
     model.write().overwrite().save(f"{out}/forest_model")

@@ -206,7 +206,7 @@ def incoming_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     winner fitted from the raw export, writing forecasts as records arrive."""
     from shelfcast.operators.features import FeatureModel
     from shelfcast.operators.scoring import LinearScorer
-    from shelfcast.operators.splits import assign_fold
+    from shelfcast.plans.end_to_end import with_folds
     from shelfcast.plans.features_job import run_feature_job
     from shelfcast.plans.model_jobs import run_regularization
 
@@ -215,11 +215,8 @@ def incoming_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     fitted = run_feature_job(spark, root, f"{models}/features")
     feats = fitted["features"]
     names = fitted["model"].feature_names()
-    train = assign_fold(feats.where(F.col("split") == "train"), on=names + [schemas.TARGET])
-    with_folds = train.unionByName(feats.where(F.col("split") == "test")
-                                   .withColumn("fold", F.lit(None).cast("int")))
-    run_regularization(spark, with_folds.select("split", "fold", *names, schemas.TARGET),
-                       f"{models}/regularization")
+    table = with_folds(feats, names, f"{models}/with_folds")
+    run_regularization(spark, table, f"{models}/regularization")
     feature_model = FeatureModel.load(fitted["model_path"])
     scorer = LinearScorer.load(f"{models}/regularization/winner")
     run_clean_stream(spark, incoming_path(root), f"{base}/clean")
