@@ -23,6 +23,7 @@ def test_matches_duckdb(raw, duck_small, fn, sql):
 
 
 def test_small_cases(spark):
+    # made-up dirty category texts for the test
     rows = [("electronicsx",), ("Furniturex ",), (" CLOTHINGX\t",), ("toysx",),
             ("groceriesx",), ("electronics123",), ("furniture!",), ("Toys_1!",),
             ("Furnitüre",), (None,), ("boxx",)]
@@ -33,6 +34,7 @@ def test_small_cases(spark):
 
 
 def test_dates(spark):
+    # made-up date texts, valid and invalid, for the test
     rows = [("05/03/2024",), ("5/3/2024",), (" 2024-03-05\n",), ("31/02/2024",),
             ("29/02/2023",), ("29/02/2024",), ("1/13/2024",), ("N/A",), ("",), (None,)]
     df = spark.createDataFrame(rows, "date string")
@@ -46,6 +48,7 @@ def test_dates(spark):
 
 
 def test_ids(spark):
+    # made-up store and product codes for the test
     rows = [("S00042", "p-0000123"), ("s00042", "P0000123"), (" UNKNOWN ", "N/A"), (None, "x9y8")]
     df = spark.createDataFrame(rows, "store_id string, product_id string")
     out = {(r["column"], r["raw_value"]): r["id"] for r in C.extract_ids_table(df).collect()}

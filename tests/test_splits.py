@@ -75,6 +75,7 @@ def test_csv_roundtrip(spark, small_root):
 
 def test_csv_roundtrip_odd_text(spark, tmp_path):
     from shelfcast.sources import read_csv, write_csv
+    # made-up awkward text (commas, quotes, newline, empty) for the test
     schema = "a string, b double"
     rows = [("x, y", 0.1 + 0.2), ('say "hi"', None), ("", 1e-300), (None, -0.0), (" ñ\n", 3.0)]
     df = spark.createDataFrame(rows, schema)

@@ -40,6 +40,7 @@ def test_restart_neither_loses_nor_repeats(spark, feed, tmp_path):
 
 
 def test_upsert_latest_wins_and_replay_is_idempotent(spark, tmp_path):
+    # made-up incoming records for the test
     schema = I.clean_incoming_schema()
     t0 = dt.datetime(2025, 1, 3, tzinfo=dt.timezone.utc)
 
@@ -61,6 +62,7 @@ def test_upsert_latest_wins_and_replay_is_idempotent(spark, tmp_path):
 
 
 def test_late_records(spark):
+    # made-up arrival times for the test
     schema = I.clean_incoming_schema()
     day = 1735689600  # 2025-01-01
     end = dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc)
