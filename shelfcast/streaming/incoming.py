@@ -110,22 +110,50 @@ def latest_per_key(df: DataFrame) -> DataFrame:
 def upsert_current(spark: SparkSession, state: str):
     """foreachBatch function merging a micro-batch into the current-state table.
 
-    Each batch writes a new snapshot version and then moves the ``current``
-    marker to it; a replayed batch id rewrites the same version, and merging by
-    "latest wins" makes replays and reordering leave the table unchanged.
+    The state is kept per day of ``date_timestamp``: a manifest (one row per
+    day) names the folder holding that day's current rows. A batch rewrites
+    only the days it touches, so late or corrected records of recent days do
+    not rewrite the whole history. Each batch writes new day folders and a new
+    manifest under its own version and then moves the ``current`` marker; a
+    batch already applied is skipped, and merging by "latest wins" makes
+    replays and reordering leave the table unchanged.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        version = f"v{batch_id:012d}"
         current = read_marker(spark, f"{state}/current")
+        if current == version:
+            return
         updates = latest_per_key(batch)
+        # Days touched by this batch: bounded by the days one delivery spans.
+        days = [r[0] for r in updates.select("date_timestamp").distinct().collect()]
+        manifest = {}
         if current is not None:
-            previous = spark.read.parquet(f"{state}/{current}")
-            updates = latest_per_key(previous.unionByName(updates))
-        version = f"v{batch_id:012d}"
-        updates.write.mode("overwrite").parquet(f"{state}/{version}")
+            manifest = {r.day: r.path for r in spark.read.parquet(f"{state}/manifest/{current}").collect()}
+        previous = [manifest[d] for d in days if d in manifest]
+        if previous:
+            old = spark.read.schema(clean_incoming_schema()).parquet(*previous)
+            updates = latest_per_key(old.unionByName(updates))
+        if days:
+            (updates.withColumn("day", F.col("date_timestamp"))
+             .write.mode("overwrite").partitionBy("day").parquet(f"{state}/days/{version}"))
+            for d in days:
+                manifest[d] = f"{state}/days/{version}/day={d}"
+        spark.createDataFrame(sorted(manifest.items()), "day long, path string") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/{version}")
         write_marker(spark, f"{state}/current", version)
     return merge
 
 
+def current_state(spark: SparkSession, state: str) -> DataFrame:
+    """The current-state table: every day's current folder, read together."""
+    current = read_marker(spark, f"{state}/current")
+    paths = [] if current is None else [
+        r.path for r in spark.read.parquet(f"{state}/manifest/{current}").collect()]
+    if not paths:
+        return spark.createDataFrame([], clean_incoming_schema())
+    return spark.read.schema(clean_incoming_schema()).parquet(*paths).select(*CLEAN_INCOMING_COLUMNS)
+
+
 def incoming_upsert_current(spark: SparkSession, root: str) -> DataFrame:
     """The keyed current-state table after merging every cleaned record."""
     base = run_dir(spark, root, "incoming")
@@ -134,10 +162,7 @@ def incoming_upsert_current(spark: SparkSession, root: str) -> DataFrame:
     stream = spark.readStream.schema(clean_incoming_schema()).parquet(f"{base}/clean/table")
     _run(stream.writeStream.foreachBatch(upsert_current(spark, state)),
          f"{state}/checkpoint")
-    current = read_marker(spark, f"{state}/current")
-    if current is None:
-        return spark.createDataFrame([], clean_incoming_schema())
-    return spark.read.parquet(f"{state}/{current}").select(*CLEAN_INCOMING_COLUMNS)
+    return current_state(spark, state)
 
 
 # ----------------------------------------------------------------- batch counts

@@ -52,13 +52,19 @@ def test_upsert_latest_wins_and_replay_is_idempotent(spark, tmp_path):
         return tuple(values[f.name] for f in schema.fields)
 
     batch = spark.createDataFrame([row(1, 42, 5, 0), row(2, 42, 9, 3), row(3, None, 1, 1)], schema)
-    merge = I.upsert_current(spark, str(tmp_path / "state"))
+    state = str(tmp_path / "state")
+    merge = I.upsert_current(spark, state)
+    merge(batch, 0)
     merge(batch, 0)
     merge(batch, 1)
-    current = spark.read.parquet(str(tmp_path / "state") + "/" +
-                                 spark.read.text(str(tmp_path / "state/current")).first()[0])
-    got = current.collect()
+    got = I.current_state(spark, state).collect()
     assert len(got) == 1 and got[0].record_id == 2 and got[0].units_sold == 9.0
+    # a later batch touching another day leaves the first day as it was
+    other = spark.createDataFrame([row(4, 42, 1, 5)], schema).withColumn(
+        "date_timestamp", F.lit(1735776000).cast("long"))
+    merge(other, 2)
+    got = sorted(I.current_state(spark, state).collect(), key=lambda r: r.date_timestamp)
+    assert [r.record_id for r in got] == [2, 4]
 
 
 def test_late_records(spark):
@@ -87,3 +93,13 @@ def test_clean_stream_matches_batch_cleaning(spark, small_root, tmp_path):
     batch = clean_inventory(read_table(spark, small_root, "inventory_incoming").dropDuplicates(["record_id"]))
     assert _rows(streamed) == _rows(batch.select(*I.CLEAN_INCOMING_COLUMNS))
     assert streamed.where(F.col("record_id").isNull()).count() == 0
+
+
+def test_upsert_stream_equals_batch_latest(spark, feed, tmp_path):
+    folder, _ = feed
+    clean = I.run_clean_stream(spark, folder, str(tmp_path / "c"), files_per_trigger=1)
+    state = str(tmp_path / "state")
+    stream = spark.readStream.schema(I.clean_incoming_schema()).option(
+        "maxFilesPerTrigger", 1).parquet(str(tmp_path / "c/table"))
+    I._run(stream.writeStream.foreachBatch(I.upsert_current(spark, state)), state + "/checkpoint")
+    assert _rows(I.current_state(spark, state)) == _rows(I.latest_per_key(clean))
