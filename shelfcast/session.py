@@ -8,6 +8,7 @@ lost executor's work can be re-read by any other executor.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,22 +43,19 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, the same in every application.
 
-    Reads the setting from the session and never invents one: a cluster job
-    must not fall back to a machine-local folder.
+    Where the setting is missing, a local session gets a fresh folder of its own; on a
+    cluster that is an error, because executors could not see each other's files.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        folder = sc.getConf().get("spark.checkpoint.dir", None)
-        if folder:
-            sc.setCheckpointDir(folder)
-            folder = sc.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that write tables or models")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder "
+                               "before running jobs that write tables or models")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
