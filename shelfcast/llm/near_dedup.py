@@ -122,11 +122,12 @@ def shingle_similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterat
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar enough."""
-    both = (pairs
-            .join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b"))
-    return (both.withColumn("similarity", shingle_similarity("text_a", "text_b"))
+    """The pairs (a, b) whose texts are similar enough. All texts are shuffled once, those in
+    pairs once more."""
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc"))
+    both = (texts.join(ends, "doc").groupBy("a", "b")
+            .agg(F.min_by("text", "doc").alias("left"), F.max_by("text", "doc").alias("right")))
+    return (both.withColumn("similarity", shingle_similarity("left", "right"))
             .where(F.col("similarity") >= SIMILARITY).select("a", "b", "similarity"))
 
 
@@ -172,18 +173,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Repeated ids belong to the class of each of their texts, one row for each input row.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    rows = rows.withColumn("key", F.sha2("text", 256))
-    firsts = rows.groupBy("key").agg(F.min("doc_id").alias("first"))
-    members = stored(rows.select("doc_id", "key").join(firsts, "key").select("doc_id", "first"))
-    return _classes(rows, members)
-
-
-def _classes(rows: DataFrame, members: DataFrame) -> DataFrame:
-    texts = (rows.select(F.col("doc_id").alias("doc"), "text")
-             .join(members.where("doc_id = first").select(F.col("doc_id").alias("doc")).distinct(),
-                   "doc", "left_semi"))
-    signed = stored(texts.select("doc", signature_column("text").alias("s"))
-                    .select("doc", "s.bands", "s.registers").where("bands is not null"))
+    every = stored(rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("key"),
+                               signature_column("text").alias("s")))
+    firsts = every.groupBy("key").agg(F.min("doc_id").alias("first"))
+    members = stored(every.join(firsts, "key").select("doc_id", "first", "s"))
+    signed = (members.where("doc_id = first and s.bands is not null")
+              .groupBy(F.col("first").alias("doc")).agg(F.min("s").alias("s")).select("doc", "s.*"))
+    texts = rows.select(F.col("doc_id").alias("doc"), "text")
     every = signed.select("doc", F.explode("bands").alias("band"))
     shared = every.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     bands = stored(every.join(shared, "band"))
@@ -198,3 +194,9 @@ def _classes(rows: DataFrame, members: DataFrame) -> DataFrame:
             .join(ends, "first", "left")
             .select("doc_id", F.coalesce("class", "first").alias("class_id"),
                     F.coalesce("links", F.lit(0)).alias("links")))
+
+
+def without_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each class, with its columns as they were."""
+    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi")
