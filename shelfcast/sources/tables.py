@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast import schemas
+from shelfcast.session import apply_defaults
 
 DECLARED = {
     "inventory_raw": schemas.RAW_SCHEMA,
@@ -32,6 +33,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under folder ``root``, cast to its declared schema."""
+    apply_defaults(spark)
     df = spark.read.parquet(table_path(root, name))
     schema = DECLARED.get(name)
     if schema is None:
