@@ -30,17 +30,14 @@ ITEM_CHARS = 16_000_000
 
 PLACES = "array<struct<item_id: long, start: int, end: int, distance: int>>"
 
-_SPACES = {ord(c): " " for c in "\t\n\r\x0b\x0c\xa0"}
-
-
 def normal(text: str) -> str:
     """Lower case with plain spaces, character for character."""
     low = text.lower()
     if len(low) != len(text):
         low = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
-    return low.translate(_SPACES) if not low.isascii() else (
-        low.replace("\n", " ").replace("\t", " ").replace("\r", " ")
-        .replace("\x0b", " ").replace("\x0c", " "))
+    for space in "\t\n\r\x0b\x0c\xa0":
+        low = low.replace(space, " ")
+    return low
 
 
 def pieces(item: str, errors: int) -> list[tuple[int, str]]:
