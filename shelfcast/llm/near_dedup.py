@@ -11,14 +11,15 @@ that agree in all registers of a band are candidates, and a candidate pair is li
 the Jaccard similarity of its shingle sets is 0.8 or more. Bands can be shared by any
 number of documents, so their pairs are never listed in full:
 
-* each document is compared with the next few in its band, which compares small bands
-  completely, and with one pivot of the band;
-* links are joined into classes, and a band whose documents all lie in one class is done;
-* in the other bands, each document outside the band's largest class is compared with
-  every document of another class whose signature agrees in enough registers.
-
-So no candidate pair between different classes is left out, and none inside a class is
-listed needlessly.
+* in every band, each document is compared with the next few and with one pivot. Documents
+  are ordered by their other registers, so neighbours agree in more than the band;
+* links are joined into classes, and bands whose documents all lie in one class are done;
+* the others are ordered anew, and their pivot is now the document with the most links: the
+  original that many copies resemble more than each other;
+* at last, small bands are compared completely between different classes.
+
+Work and rows thus grow with the documents, not with the square of a group. A document can
+be missed only if its band is large and it is similar to few there, none of them the pivot.
 """
 
 from __future__ import annotations
@@ -41,12 +42,20 @@ BANDS = 14
 BAND_ROWS = 4
 REGISTERS = BANDS * BAND_ROWS
 
-#: Documents after it in its band that each document is compared with.
+#: Documents after it in its band that each document is compared with in a round.
 NEIGHBOURS = 3
 
-#: Share of registers two documents of a band must agree in to be compared once most links
-#: are known. Pairs of similarity 0.8 fall below it about once in 100,000 times.
-LIKELY = 0.55
+#: Rounds of neighbours and pivots.
+ROUNDS = 3
+
+#: Registers that order a band.
+ORDER_REGISTERS = 6
+
+#: Documents of a band that are ordered together; larger bands are split at random.
+ORDERED_TOGETHER = 20_000
+
+#: Bands of up to so many documents are compared completely.
+SMALL_BAND = 60
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -135,33 +144,44 @@ def _pair(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
 
-def _near_pairs(bands: DataFrame) -> DataFrame:
-    """Each document with the next ones in its band, and with the band's pivot."""
-    in_band = Window.partitionBy("band").orderBy("doc")
-    others = [F.lead("doc", i).over(in_band) for i in range(1, NEIGHBOURS + 1)]
-    return (bands.select("band", "doc", F.array(*others).alias("next"))
-            .join(bands.groupBy("band").agg(F.min("doc").alias("pivot")), "band")
-            .select("doc", F.explode(F.array_append("next", F.col("pivot"))).alias("other"))
-            .where("other <> doc").select(*_pair("doc", "other")).distinct())
-
-
-def _left_pairs(bands: DataFrame, classes: DataFrame, registers: DataFrame) -> DataFrame:
-    """Likely pairs between different classes of one band."""
-    placed = bands.join(classes, "doc", "left").select(
-        "band", "doc", F.coalesce("class", "doc").alias("class"))
-    sizes = placed.groupBy("band", "class").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(
-        F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"),
-        F.sum("n").alias("docs")).where(f"classes > 1 and docs > {NEIGHBOURS + 1}")
-    mixed = placed.join(mixed.select("band", "largest"), "band")
-    pairs = (mixed.where("class <> largest").select("band", F.col("doc").alias("one"),
-                                                    F.col("class").alias("one_class"))
-             .join(mixed.select("band", "doc", "class"), "band")
-             .where("class <> one_class").select(*_pair("one", "doc")).distinct())
-    agree = F.size(F.filter(F.arrays_zip("left", "right"), lambda x: x["left"] == x["right"]))
-    return (pairs.join(registers.select(F.col("doc").alias("a"), F.col("registers").alias("left")), "a")
-            .join(registers.select(F.col("doc").alias("b"), F.col("registers").alias("right")), "b")
-            .where(agree >= LIKELY * REGISTERS).select("a", "b"))
+def _with_classes(bands: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The bands that hold more than one class, with each document's class."""
+    if classes is None:
+        return bands.withColumn("class", F.col("doc"))
+    placed = bands.join(classes, "doc", "left").withColumn("class", F.coalesce("class", "doc"))
+    mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    return placed.join(mixed.where("low <> high").select("band"), "band")
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").agg(
+        F.count("*").alias("links"))
+
+
+def _near_pairs(placed: DataFrame, signed: DataFrame, links: DataFrame | None, step: int) -> DataFrame:
+    """Each document with its neighbours in its bands and with the bands' pivots."""
+    start = 1 + step * ORDER_REGISTERS % (REGISTERS - ORDER_REGISTERS)
+    order = signed.select("doc", F.slice("registers", start, ORDER_REGISTERS).alias("order"))
+    part = F.pmod(F.xxhash64("doc", F.lit(step)), 1 + F.floor(F.col("n") / ORDERED_TOGETHER))
+    rows = placed.join(order, "doc").withColumn("links", F.lit(0))
+    if links:
+        rows = rows.drop("links").join(_link_counts(links), "doc", "left")
+    rows = rows.select("band", part.alias("part"), "order", F.struct("doc", "class").alias("one"),
+                       F.struct(F.coalesce("links", F.lit(0)), F.xxhash64("doc", F.lit(step))).alias("rank"))
+    in_band = Window.partitionBy("band", "part").orderBy("order", "one")
+    others = [F.lead("one", i).over(in_band) for i in range(1, NEIGHBOURS + 1)]
+    pivots = rows.groupBy("band").agg(F.max_by("one", "rank").alias("pivot"))
+    return (rows.select("band", "one", F.array(*others).alias("next")).join(pivots, "band")
+            .select("one", F.explode(F.array_append("next", F.col("pivot"))).alias("other"))
+            .where("one.class <> other.class").select(*_pair("one.doc", "other.doc")).distinct())
+
+
+def _small_band_pairs(placed: DataFrame) -> DataFrame:
+    """All pairs of different classes in the small bands."""
+    small = placed.where(F.col("n") <= SMALL_BAND)
+    others = small.select("band", F.col("doc").alias("other"), F.col("class").alias("other_class"))
+    return (small.join(others, "band").where("doc < other and class <> other_class")
+            .select(*_pair("doc", "other")).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,19 +197,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                                signature_column("text").alias("s")))
     firsts = every.groupBy("key").agg(F.min("doc_id").alias("first"))
     members = stored(every.join(firsts, "key").select("doc_id", "first", "s"))
-    signed = (members.where("doc_id = first and s.bands is not null")
-              .groupBy(F.col("first").alias("doc")).agg(F.min("s").alias("s")).select("doc", "s.*"))
-    texts = rows.select(F.col("doc_id").alias("doc"), "text")
+    signed = stored(members.where("doc_id = first and s.bands is not null")
+                    .groupBy(F.col("first").alias("doc")).agg(F.min("s").alias("s")).select("doc", "s.*"))
     every = signed.select("doc", F.explode("bands").alias("band"))
-    shared = every.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = every.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     bands = stored(every.join(shared, "band"))
-    links = stored(_verified(_near_pairs(bands), texts))
-    classes = connected_classes(links)
-    more = stored(_verified(_left_pairs(bands, classes, signed), texts))
-    links = links.unionByName(more)
-    classes = connected_classes(links)
-    ends = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(
-        F.count("*").alias("links"))
+    texts = stored(rows.select(F.col("doc_id").alias("doc"), "text")
+                   .join(bands.select("doc").distinct(), "doc", "left_semi"))
+    links = classes = None
+    for step in range(ROUNDS + 1):
+        placed = stored(_with_classes(bands, classes))
+        pairs = _near_pairs(placed, signed, links, step) if step < ROUNDS else _small_band_pairs(placed)
+        more = stored(_verified(pairs, texts))
+        links = links.unionByName(more) if links else more
+        classes = connected_classes(links)
+    ends = _link_counts(links.distinct()).withColumnRenamed("doc", "first")
     return (members.join(classes.withColumnRenamed("doc", "first"), "first", "left")
             .join(ends, "first", "left")
             .select("doc_id", F.coalesce("class", "first").alias("class_id"),
