@@ -36,7 +36,7 @@ QUICK_PATTERN = r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!
 NEEDS_FULL_PATTERN = "[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]"
 
 #: Pieces, and prefixes, remembered per worker before the oldest are let go.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 #: Longer pieces fill a table of their own instead of the shared prefixes.
 SHARED_PREFIX_BYTES = 64
