@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,47 +20,43 @@ def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
 
 
-def binary_flags(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """(column, is_binary): true when every non-null value is 0 or 1, so an
-    all-null column counts as binary. One scan for all columns."""
+def _flags(df: DataFrame, cols: list[str] | None) -> DataFrame:
     cols = cols if cols is not None else double_columns(df)
-    structs = [F.struct(F.lit(c).alias("column"),
-                        (F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(0.0, 1.0)) == 0)
-                        .alias("is_binary")) for c in cols]
+    structs = [F.struct(F.lit(i).alias("place"), F.lit(c).alias("column"),
+                        (F.count_if(F.col(f"`{c}`").isNotNull() & ~F.col(f"`{c}`").isin(0.0, 1.0)) == 0)
+                        .alias("is_binary")) for i, c in enumerate(cols)]
     return df.agg(F.array(*structs).alias("_r")).select(F.inline("_r"))
 
 
-def binary_columns(df: DataFrame, cols: list[str] | None = None) -> list[str]:
-    flags = {r.column: r.is_binary for r in binary_flags(df, cols).collect()}
-    return [c for c in (cols if cols is not None else double_columns(df)) if flags[c]]
-
-
-def blocks_of(binary: list[str]) -> dict[str, list[str]]:
-    """Binary columns grouped by the name part before the first ``___``, in
-    column order; names without ``___`` are left out."""
-    out: dict[str, list[str]] = {}
-    for c in binary:
-        if SEP in c:
-            out.setdefault(c.split(SEP, 1)[0], []).append(c)
-    return out
+def binary_flags(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """(column, is_binary): true when every non-null value is 0 or 1, so an
+    all-null column counts as binary. One scan for all columns."""
+    return _flags(df, cols).select("column", "is_binary")
 
 
-def kept_features(features: list[str], blocks: dict[str, list[str]]) -> list[str]:
-    """Features without the first column of every block of two or more."""
-    dropped = {cols[0] for cols in blocks.values() if len(cols) >= 2}
-    return [c for c in features if c not in dropped]
+def dummy_layout(df: DataFrame) -> DataFrame:
+    """(block, position, column, block_size) of every 0/1 column named ``block___level``."""
+    in_block = Window.partitionBy("block")
+    return (_flags(df, None).where(F.col("is_binary") & F.contains("column", F.lit(SEP)))
+            .withColumn("block", F.substring_index("column", SEP, 1))
+            .select("block", F.row_number().over(in_block.orderBy("place")).alias("position"), "column",
+                    F.count("*").over(in_block).alias("block_size")))
 
 
 def nominal_blocks(df: DataFrame) -> DataFrame:
-    """(block, position, column) of the binary columns' nominal blocks."""
-    blocks = blocks_of(binary_columns(df))
-    rows = [(b, i + 1, c) for b, cols in blocks.items() for i, c in enumerate(cols)]
-    return df.sparkSession.createDataFrame(rows, "block string, position int, column string")
+    """(block, position, column) of the nominal blocks."""
+    return dummy_layout(df).select("block", "position", "column")
 
 
 def drop_baseline_dummies(df: DataFrame) -> DataFrame:
-    """(position, feature) of the features kept after dropping block baselines."""
-    feats = feature_columns(df)
-    kept = kept_features(feats, blocks_of(binary_columns(df, double_columns(df))))
-    rows = [(i + 1, c) for i, c in enumerate(kept)]
-    return df.sparkSession.createDataFrame(rows, "position int, feature string")
+    """(position, feature) of the model features. A block's first column follows from its
+    others, so it is left out."""
+    features = df.sparkSession.createDataFrame(list(enumerate(feature_columns(df))), "place int, feature string")
+    implied = dummy_layout(df).where("position = 1 and block_size > 1").select(F.col("column").alias("feature"))
+    return features.join(implied, "feature", "left_anti").select(
+        F.row_number().over(Window.orderBy("place")).alias("position"), "feature")
+
+
+def model_features(df: DataFrame) -> list[str]:
+    """The features of :func:`drop_baseline_dummies`, in order."""
+    return [row.feature for row in drop_baseline_dummies(df).orderBy("position").collect()]

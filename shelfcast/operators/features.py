@@ -29,12 +29,10 @@ from shelfcast import schemas
 
 SEP = "___"
 NULL_LEVEL = "nan"
-#: Most levels accepted for one nominal column; more means the column is not nominal.
-MAX_LEVELS = 10_000
 
 
 def _num(name: str):
-    c = F.col(name).cast("double")
+    c = F.col(f"`{name}`").try_cast("double")
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
@@ -202,9 +200,7 @@ def level_counts(df: DataFrame, cols: list[str] = schemas.NOMINAL_INPUTS) -> dic
     ``nan``) with their row counts; one grouped scan."""
     long = df.select(*[level_text(c).alias(c) for c in cols]).unpivot([], cols, "block", "level")
     counted = long.groupBy("block", "level").agg(F.count(F.lit(1)).alias("rows"))
-    rows = counted.limit(MAX_LEVELS * len(cols) + 1).collect()
-    if len(rows) > MAX_LEVELS * len(cols):
-        raise ValueError("too many levels for one-hot encoding")
+    rows = counted.collect()  # one per column of the feature table
     out = {c: [] for c in cols}
     for r in rows:
         out[r["block"]].append((r["level"], r["rows"]))

@@ -18,17 +18,16 @@ from shelfcast.functions.formatting import double_text
 
 #: Bins of the numeric histograms.
 HISTOGRAM_BINS = 30
-#: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.02
-#: Estimated distinct counts up to this are recounted exactly.
-EXACT_RECOUNT_BELOW = 5000
+#: Size of the distinct-count sketches, as a power of two: exact below about that many
+#: values, within 2% above.
+SKETCH_POWER = 14
 #: Accuracy of the approximate percentiles (rank error about 1/accuracy).
 APPROX_ACCURACY = 10000
 
 
 def _num(name: str):
-    """A column as double, NaN read as missing."""
-    c = F.col(name).cast("double")
+    """A column as double; NaN and text that is no number read as missing."""
+    c = F.col(f"`{name}`").try_cast("double")
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
@@ -116,17 +115,16 @@ def duplicate_rows(clean: DataFrame) -> DataFrame:
 def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Shapes before and after cleaning, rows in duplicate groups, final columns.
 
-    Cleaning keeps every row, so all counts come from one grouping of the clean
-    table: the group sizes sum to the row count.
+    The rows before are counted in the raw table itself, so rows lost on the way show.
     """
+    before = raw.agg(F.count(F.lit(1)).alias("rows_before")).scalar()
     groups = clean.groupBy(*clean.columns).agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_before"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_after"),
         F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("long")
         .alias("duplicate_rows"),
     ).select(
-        "rows_before", F.lit(len(raw.columns)).cast("int").alias("columns_before"),
+        before.alias("rows_before"), F.lit(len(raw.columns)).cast("int").alias("columns_before"),
         "rows_after", F.lit(len(clean.columns)).cast("int").alias("columns_after"),
         "duplicate_rows",
         F.array(*[F.lit(c) for c in clean.columns]).alias("final_columns"))
@@ -214,25 +212,19 @@ def quartiles_approx(clean: DataFrame, cols: list[str] = schemas.CLEAN_NUMERIC)
 
 
 def distinct_count_approx(raw: DataFrame) -> DataFrame:
-    """Estimated distinct non-null values per column; small counts made exact.
+    """Estimated distinct non-null values per column, from one sketch each in a single scan.
 
-    A HyperLogLog++ sketch per column in one scan; columns whose estimate is
-    small are recounted exactly in a second scan of those columns only, where
-    the distinct sets are small by construction.
+    Sketches pass over empty text, so it is counted apart.
     """
-    est = {r["column"]: r["approx_distinct"] for r in _collect_rows(raw, [
-        F.struct(F.lit(c).alias("column"),
-                 F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias("approx_distinct"))
-        for c in raw.columns])}
-    small = [c for c in raw.columns if est[c] <= EXACT_RECOUNT_BELOW]
     structs = []
     for c in raw.columns:
-        # The sketch bounds these sets to a few thousand values, so holding one
-        # set per column is safe and avoids one row expansion per distinct count.
-        value = F.size(F.collect_set(F.col(c))) if c in small else F.lit(est[c])
+        text = F.col(f"`{c}`").cast("string")
+        sketch = F.call_function("theta_sketch_agg", text, F.lit(SKETCH_POWER))
+        found = F.call_function("theta_sketch_estimate", sketch) + F.max(
+            F.when(text == "", 1).otherwise(0))
         structs.append(F.struct(F.lit(c).alias("column"),
-                                value.cast("long").alias("approx_distinct")))
-    return _rows(raw.select(*(small or raw.columns[:1])), structs)
+                                F.coalesce(found, F.lit(0)).cast("long").alias("approx_distinct")))
+    return _rows(raw, structs)
 
 
 def numeric_diagnostics(clean: DataFrame, cols: list[str] = schemas.DIAGNOSTIC_INPUTS) -> DataFrame:

@@ -28,7 +28,7 @@ from shelfcast.operators import evaluation as E
 from shelfcast.operators import linear as L
 from shelfcast.operators import regularization as R
 from shelfcast.operators.scoring import LinearScorer, stored_models
-from shelfcast.plans.workspace import run_dir, write_table
+from shelfcast.plans.workspace import recall, remember, run_dir, write_table
 from shelfcast.sources import read_table
 
 TARGET = schemas.TARGET
@@ -53,7 +53,7 @@ def test_rows(df: DataFrame) -> DataFrame:
 
 def kept(df: DataFrame) -> list[str]:
     """The 16 model features: all features minus each block's baseline."""
-    return B.kept_features(B.feature_columns(df), B.blocks_of(B.binary_columns(df)))
+    return B.model_features(df)
 
 
 def _terms_frame(spark, fit: R.Fit, extra: dict | None = None) -> DataFrame:
@@ -87,8 +87,7 @@ def fit_linear(train: DataFrame, features: list[str]) -> PipelineModel:
     lr = LinearRegression(featuresCol="features", labelCol=TARGET, predictionCol="yhat",
                           solver="normal", regParam=0.0, elasticNetParam=0.0,
                           standardization=False, fitIntercept=True)
-    return Pipeline(stages=[assembler, lr]).fit(train.repartition(
-        train.sparkSession.sparkContext.defaultParallelism))
+    return Pipeline(stages=[assembler, lr]).fit(train)
 
 
 def linear_terms(spark, model: PipelineModel, features: list[str]) -> DataFrame:
@@ -160,26 +159,10 @@ def cv_fold_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ forest
 
 
-def _megabytes(text: str | None) -> int | None:
-    if not text:
-        return None
-    text = text.strip().lower()
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    if text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    if text.endswith("b") and text[-2] in units:
-        return int(float(text[:-2]) * units[text[-2]])
-    return int(float(text) / (1024 * 1024))
-
-
-def node_memory_mb(spark: SparkSession) -> int:
-    """Node-statistics budget per forest pass: a quarter of executor memory,
-    between MLlib's default 256 MB and 2 GB."""
-    conf = spark.sparkContext.getConf()
-    mem = _megabytes(conf.get("spark.executor.memory", None)) if not \
-        spark.sparkContext.master.startswith("local") else None
-    mem = mem or _megabytes(conf.get("spark.driver.memory", None)) or 1024
-    return int(max(256, min(2048, mem // 4)))
+#: Memory for the statistics of the nodes that one pass over the data grows.
+NODE_MEMORY_MB = 1024
+#: Train rows per partition; fixed, so a forest doesn't depend on the machines.
+FOREST_PARTITION_ROWS = 25_000
 
 
 def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | None = None,
@@ -189,7 +172,7 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
     train = train_rows(fr)
     # Fixed partitioning and row order make the forest repeatable.
     order = ["row_id"] if "row_id" in train.columns else [*feats, TARGET]
-    train = train.repartition(spark.sparkContext.defaultParallelism, *order) \
+    train = train.repartition(1 + train.count() // FOREST_PARTITION_ROWS, *order) \
         .sortWithinPartitions(*order)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     # Node ids are cached (and checkpointed every 10 levels, cutting lineage so
@@ -198,7 +181,7 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
     # fewer scans.
     forest = RandomForestRegressor(featuresCol="features", labelCol=TARGET,
                                    predictionCol="prediction", cacheNodeIds=True,
-                                   checkpointInterval=10, maxMemoryInMB=node_memory_mb(spark),
+                                   checkpointInterval=10, maxMemoryInMB=NODE_MEMORY_MB,
                                    **(settings or FOREST_SETTINGS))
     model = Pipeline(stages=[assembler, forest]).fit(train)
     model.write().overwrite().save(f"{out}/forest_model")
@@ -216,14 +199,18 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
 
 def random_forest_job(spark: SparkSession, root: str) -> DataFrame:
     """(feature, importance, rank) of the stored forest."""
-    return run_forest_job(spark, root, run_dir(spark, root, "random_forest_job"))["importance"]
+    out = run_dir(spark, root, "random_forest_job")
+    importance = run_forest_job(spark, root, out)["importance"]
+    remember(spark, root, "random_forest_job", out)
+    return importance
 
 
 def score_forest_job(spark: SparkSession, root: str) -> DataFrame:
     """Score test rows with the stored forest after checking its columns."""
     out = run_dir(spark, root, "score_forest_job")
-    fitted = run_forest_job(spark, root, out)
-    model = PipelineModel.load(fitted["path"])
+    stored = recall(spark, root, "random_forest_job", random_forest_job)
+    model = PipelineModel.load(f"{stored}/forest_model")
+    fitted = {"features": model.stages[0].getInputCols()}
     test = test_rows(feature_rows(spark, root))
     absent = [c for c in fitted["features"] if c not in test.columns]
     if absent:
@@ -325,7 +312,9 @@ def pc_beta_shrinkage(spark: SparkSession, root: str) -> DataFrame:
 def regularization_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit, compare on test and store the winner; returns the metrics table."""
     out = run_dir(spark, root, "regularization_job")
-    return run_regularization(spark, feature_rows(spark, root), out)["table"]
+    table = run_regularization(spark, feature_rows(spark, root), out)["table"]
+    remember(spark, root, "regularization_job", out)
+    return table
 
 
 def regularized_fit_at_stored_alpha(spark: SparkSession, root: str) -> DataFrame:
@@ -356,8 +345,8 @@ def score_best_regularized_job(spark: SparkSession, root: str) -> DataFrame:
     """Score test rows with the stored regularized winner."""
     out = run_dir(spark, root, "score_best_regularized_job")
     fr = feature_rows(spark, root)
-    done = run_regularization(spark, fr, out)
-    scorer = LinearScorer.load(done["winner_path"])
+    stored = recall(spark, root, "regularization_job", regularization_job)
+    scorer = LinearScorer.load(f"{stored}/winner")
     test = test_rows(fr)
     absent = scorer.missing(test)
     if absent:

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import cleaning, profiling
 from shelfcast.plans.cleaning_job import clean_table, raw_table
+from shelfcast.sources.tables import stored_table
 
 
 def table_overview(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.table_overview(raw_table(spark, root))
+    return profiling.table_overview(stored_table(spark, root, "inventory_raw"))
 
 
 def column_roles(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.column_roles(spark, raw_table(spark, root))
+    return profiling.column_roles(spark, stored_table(spark, root, "inventory_raw"))
 
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:

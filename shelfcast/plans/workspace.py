@@ -1,23 +1,45 @@
 """Where jobs keep their tables and models, and stage bookkeeping.
 
-A run folder lives under the shared directory named by ``spark.checkpoint.dir``
-and is keyed by the input folder, so reruns over the same input overwrite
-their own earlier outputs and nothing else. Written tables also cut lineage:
-later stages read them back instead of recomputing from the raw export.
+Run folders lie under the shared directory named by ``spark.checkpoint.dir``. They are
+named after the input's files, their sizes and times, so changed input never meets results
+of the old. Each call of a job has a folder of its own; jobs that resume after a stop keep
+one folder for the same input. Written tables also cut lineage: later stages read them back
+instead of recomputing from the raw export.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.session import input_tag, workspace
+from shelfcast.session import file_system, fresh_tag, hadoop_path, input_tag, workspace
 
 #: Largest rows per output file, so files stay a manageable size at scale.
 ROWS_PER_FILE = 5_000_000
 
 
 def run_dir(spark: SparkSession, root: str, *parts: str) -> str:
-    return workspace(spark, "runs", input_tag(root), *parts)
+    """A new folder for one run of a job over ``root``."""
+    return resumable_dir(spark, root, *parts, fresh_tag())
+
+
+def resumable_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """The folder of a job over ``root``, the same in every application until the input changes."""
+    return workspace(spark, "runs", input_tag(spark, root), *parts)
+
+
+def remember(spark: SparkSession, root: str, job: str, out: str) -> None:
+    """Note ``out`` as the latest finished run of ``job`` over this input."""
+    write_marker(spark, resumable_dir(spark, root, "latest", job), out)
+
+
+def recall(spark: SparkSession, root: str, job: str, run) -> str:
+    """Folder of the latest finished run of ``job``; ``run(spark, root)`` first if there is none."""
+    place = resumable_dir(spark, root, "latest", job)
+    if read_marker(spark, place) is None:
+        run(spark, root)
+    return read_marker(spark, place)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -35,19 +57,21 @@ def read_back(spark: SparkSession, path: str) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the job's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    return file_system(spark, path).exists(hadoop_path(spark, path))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text marker (one line) at ``path``, overwriting."""
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Note one line of text at ``path``. Earlier notes stay, so a crash leaves the last whole one."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(
+        f"{path}/{time.time_ns():020d}-{fresh_tag()}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The newest note at ``path`` that was written to its end."""
     if not exists(spark, path):
         return None
-    rows = spark.read.text(path).collect()
-    return rows[0][0] if rows else None
+    notes = sorted(f.getPath().toString() for f in file_system(spark, path).listStatus(hadoop_path(spark, path)))
+    for note in reversed(notes):
+        if exists(spark, f"{note}/_SUCCESS"):
+            return spark.read.text(note).first()[0]
+    return None

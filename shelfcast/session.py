@@ -64,9 +64,22 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "shelfcast", *parts])
 
 
-def input_tag(path: str) -> str:
-    """Short stable name for an input folder, used to keep job outputs apart."""
-    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+def hadoop_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``."""
+    return hadoop_path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_tag(spark: SparkSession, path: str) -> str:
+    """Short name for the files under ``path`` as they are now: names, sizes and times."""
+    found, files = [path.rstrip("/")], file_system(spark, path).listFiles(hadoop_path(spark, path), True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def fresh_tag() -> str:

@@ -31,10 +31,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under folder ``root`` with the columns and types it is stored with."""
+    apply_defaults(spark)
+    return spark.read.parquet(table_path(root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under folder ``root``, cast to its declared schema."""
-    apply_defaults(spark)
-    df = spark.read.parquet(table_path(root, name))
+    df = stored_table(spark, root, name)
     schema = DECLARED.get(name)
     if schema is None:
         return df

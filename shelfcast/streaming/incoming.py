@@ -7,10 +7,10 @@ with ``availableNow``: it processes what has arrived, in as many micro-batches
 as the source gives, and stops. Results do not depend on how arrivals are cut
 into micro-batches.
 
-Re-sent records share ``record_id`` and are identical, arrival time included,
-so de-duplication keys on (record_id, received_at) under a watermark on the
-arrival time, which bounds the state kept. Rows arrive in arrival order, so the
-watermark drops nothing but copies.
+Re-sent records share ``record_id`` and are identical, arrival time included. Each
+micro-batch is therefore compared with the stored records of its own arrival days, however
+late it comes, and no first-time record is ever dropped. A micro-batch that is repeated
+after a stop replaces its own output.
 """
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators.cleaning import clean_inventory
-from shelfcast.plans.workspace import exists, read_marker, run_dir, write_marker
+from shelfcast.plans.workspace import exists, read_marker, resumable_dir, write_marker
 
-#: How far behind the latest arrival a re-send may still come.
-RESEND_WINDOW = "2 days"
 #: Seconds after the end of a record's day beyond which it counts as late.
 LATE_AFTER_S = 48 * 3600
 DAY_S = 86400
 KEY = ["store_id", "product_id", "date_timestamp"]
+#: Files that a day's current records are spread over.
+FILES_PER_DAY = 4
 CLEAN_INCOMING_COLUMNS = ["record_id", "batch_id", "received_at"] + [
     c for c in schemas.CLEAN_COLUMNS if c != schemas.LABEL]
 
@@ -58,11 +58,32 @@ def incoming_path(root: str) -> str:
     return f"{root.rstrip('/')}/inventory_incoming.parquet"
 
 
-def clean_stream(records: DataFrame) -> DataFrame:
-    """Drop identical re-sends, then clean like the raw export."""
-    unique = (records.withWatermark("received_at", RESEND_WINDOW)
-              .dropDuplicates(["record_id", "received_at"]))
-    return clean_inventory(unique).select(*CLEAN_INCOMING_COLUMNS)
+def incoming_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """Folder of the incoming jobs, with their checkpoints."""
+    return resumable_dir(spark, incoming_path(root), "incoming", *parts)
+
+
+def append_new(table: str):
+    """foreachBatch function that cleans a micro-batch and adds its new records to ``table``.
+
+    The table is kept by batch and arrival day, so only the batch's own days are read.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
+        new = (clean_inventory(batch.dropDuplicates(["record_id"])).select(*CLEAN_INCOMING_COLUMNS)
+               .withColumn("arrival_day", day)).persist()
+        if batch_id and exists(spark, table):
+            days = [row[0] for row in new.select("arrival_day").distinct().collect()]
+            known = (spark.read.schema(stored_incoming_schema()).parquet(table)
+                     .where((F.col("batch") < batch_id) & F.col("arrival_day").isin(days)))
+            fresh = new.join(known.select("record_id"), "record_id", "left_anti")
+        else:
+            fresh = new
+        (fresh.select(*CLEAN_INCOMING_COLUMNS, "arrival_day").hint("rebalance", "arrival_day").write.mode("overwrite")
+         .partitionBy("arrival_day").parquet(f"{table}/batch={batch_id}"))
+        new.unpersist()
+    return append
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -75,10 +96,17 @@ def _run(query_writer, checkpoint: str) -> None:
 def run_clean_stream(spark: SparkSession, source: str, out: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Append cleaned, de-duplicated incoming records to ``out/table``."""
-    stream = clean_stream(incoming_source(spark, source, files_per_trigger))
-    _run(stream.writeStream.format("parquet").outputMode("append")
-         .option("path", f"{out}/table"), f"{out}/checkpoint")
-    return spark.read.schema(clean_incoming_schema()).parquet(f"{out}/table")
+    stream = incoming_source(spark, source, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(append_new(f"{out}/table")), f"{out}/checkpoint")
+    if not exists(spark, f"{out}/table"):
+        return spark.createDataFrame([], clean_incoming_schema())
+    return (spark.read.schema(stored_incoming_schema()).parquet(f"{out}/table")
+            .select(*CLEAN_INCOMING_COLUMNS))
+
+
+def stored_incoming_schema():
+    """The clean columns and those that the table is kept by."""
+    return clean_incoming_schema().add("batch", "long").add("arrival_day", "string")
 
 
 def clean_incoming_schema():
@@ -90,7 +118,7 @@ def clean_incoming_schema():
 
 def incoming_stream_clean(spark: SparkSession, root: str) -> DataFrame:
     """The clean incoming table after streaming every arrived record."""
-    out = run_dir(spark, root, "incoming", "clean")
+    out = incoming_dir(spark, root, "clean")
     return run_clean_stream(spark, incoming_path(root), out)
 
 
@@ -123,7 +151,7 @@ def upsert_current(spark: SparkSession, state: str):
         current = read_marker(spark, f"{state}/current")
         if current == version:
             return
-        updates = latest_per_key(batch)
+        updates = latest_per_key(batch.select(*CLEAN_INCOMING_COLUMNS)).persist()
         # Days touched by this batch: bounded by the days one delivery spans.
         days = [r[0] for r in updates.select("date_timestamp").distinct().collect()]
         manifest = {}
@@ -134,7 +162,8 @@ def upsert_current(spark: SparkSession, state: str):
             old = spark.read.schema(clean_incoming_schema()).parquet(*previous)
             updates = latest_per_key(old.unionByName(updates))
         if days:
-            (updates.withColumn("day", F.col("date_timestamp"))
+            part = F.pmod(F.xxhash64("store_id", "product_id"), F.lit(FILES_PER_DAY))
+            (updates.withColumn("day", F.col("date_timestamp")).repartition("day", part)
              .write.mode("overwrite").partitionBy("day").parquet(f"{state}/days/{version}"))
             for d in days:
                 manifest[d] = f"{state}/days/{version}/day={d}"
@@ -156,7 +185,7 @@ def current_state(spark: SparkSession, state: str) -> DataFrame:
 
 def incoming_upsert_current(spark: SparkSession, root: str) -> DataFrame:
     """The keyed current-state table after merging every cleaned record."""
-    base = run_dir(spark, root, "incoming")
+    base = incoming_dir(spark, root)
     run_clean_stream(spark, incoming_path(root), f"{base}/clean")
     state = f"{base}/current_state"
     stream = spark.readStream.schema(clean_incoming_schema()).parquet(f"{base}/clean/table")
@@ -185,7 +214,7 @@ def batch_counts(df: DataFrame) -> DataFrame:
 
 def incoming_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery batch, counts kept by a checkpointed streaming aggregate."""
-    base = run_dir(spark, root, "incoming")
+    base = incoming_dir(spark, root)
     run_clean_stream(spark, incoming_path(root), f"{base}/clean")
     out = f"{base}/batch_counts"
     stream = spark.readStream.schema(clean_incoming_schema()).parquet(f"{base}/clean/table")
@@ -210,7 +239,7 @@ def late_records(clean: DataFrame) -> DataFrame:
 
 def incoming_late_records(spark: SparkSession, root: str) -> DataFrame:
     """Records that arrived more than 48 hours after their day ended."""
-    base = run_dir(spark, root, "incoming")
+    base = incoming_dir(spark, root)
     return late_records(run_clean_stream(spark, incoming_path(root), f"{base}/clean"))
 
 
@@ -235,7 +264,7 @@ def incoming_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.plans.features_job import run_feature_job
     from shelfcast.plans.model_jobs import run_regularization
 
-    base = run_dir(spark, root, "incoming")
+    base = incoming_dir(spark, root)
     models = f"{base}/models"
     fitted = run_feature_job(spark, root, f"{models}/features")
     feats = fitted["features"]

@@ -106,7 +106,10 @@ def test_roundtrip_identical(spark, mid_root):
 def test_blocks(spark, frame):
     flags = {r.column: r.is_binary for r in B.binary_flags(frame).collect()}
     assert flags["region___east"] and not flags["pc1"]
-    blocks = B.blocks_of(B.binary_columns(frame))
-    assert list(blocks) == ["category", "region", "holiday_promotion", "seasonality"]
+    layout = {r.column: r for r in B.dummy_layout(frame).collect()}
+    assert {r.block: r.block_size for r in layout.values()} == {
+        "category": 5, "region": 4, "holiday_promotion": 2, "seasonality": 4}
+    assert layout["region___north"].position == 2
+    assert len(B.model_features(frame)) == 16 and "region___east" not in B.model_features(frame)
     df = spark.createDataFrame([(0.0, 0.1), (1.0, 0.5), (0.0, 0.9), (None, 0.2)], "a double, b double")
     assert {r.column: r.is_binary for r in B.binary_flags(df).collect()} == {"a": True, "b": False}

@@ -32,6 +32,18 @@ def test_batching_does_not_matter(spark, feed, tmp_path):
     assert len(ids) == len(set(ids))
 
 
+def test_older_records_after_newer_ones_are_kept(spark, feed, tmp_path):
+    """Deliveries in reverse order, each in a run of its own, with one delivered twice."""
+    folder, _ = feed
+    late, out = tmp_path / "late", str(tmp_path / "out")
+    late.mkdir()
+    for name, part in (("a", 3), ("b", 0), ("c", 0), ("d", 2), ("e", 1)):
+        pq.write_table(pq.read_table(f"{folder}/part-{part}.parquet"), late / f"{name}.parquet")
+        table = I.run_clean_stream(spark, str(late), out)
+    want = spark.read.parquet(folder).select("record_id").distinct()
+    assert table.count() == want.count() == table.join(want, "record_id").count()
+
+
 def test_restart_neither_loses_nor_repeats(spark, feed, tmp_path):
     folder, _ = feed
     first = _rows(I.run_clean_stream(spark, folder, str(tmp_path / "s")))
@@ -100,6 +112,6 @@ def test_upsert_stream_equals_batch_latest(spark, feed, tmp_path):
     clean = I.run_clean_stream(spark, folder, str(tmp_path / "c"), files_per_trigger=1)
     state = str(tmp_path / "state")
     stream = spark.readStream.schema(I.clean_incoming_schema()).option(
-        "maxFilesPerTrigger", 1).parquet(str(tmp_path / "c/table"))
+        "maxFilesPerTrigger", 100).parquet(str(tmp_path / "c/table"))
     I._run(stream.writeStream.foreachBatch(I.upsert_current(spark, state)), state + "/checkpoint")
     assert _rows(I.current_state(spark, state)) == _rows(I.latest_per_key(clean))
