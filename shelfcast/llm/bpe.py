@@ -91,7 +91,7 @@ class PrefixEncoder:
                 for a, left_until in self._edge(left, 1)
                 for b, right_until in self._edge(right, 0)
                 if (merged := self.ranks.get(a + b)) is not None)
-            if len(self._joins) > 1_000_000:
+            if len(self._joins) > 2 * REMEMBERED:
                 self._joins.clear()
             self._joins[left, right] = known
         return known
@@ -194,12 +194,12 @@ def splitter():
     return lambda text: full(text) if needs_full(text) else quick(text)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _pieces(lines: bytes) -> _Pieces:
     return _Pieces(PrefixEncoder(parse_ranks(lines)))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _vocabulary(lines: bytes) -> list[bytes]:
     ranks = parse_ranks(lines)
     vocabulary = [b""] * (max(ranks.values()) + 1)

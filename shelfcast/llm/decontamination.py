@@ -110,7 +110,7 @@ class Finder:
         return sorted(found)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _finder(items: tuple[tuple[int, str], ...]) -> Finder:
     return Finder(list(items))
 
@@ -126,7 +126,8 @@ def _scan(spark: SparkSession, text: Column, items: list[tuple[int, str]]) -> Co
             yield pd.Series([[dict(zip(names, p)) for p in finder.places(t)] for t in texts],
                             dtype=object)
 
-    return scan(F.coalesce(text, F.lit("")))
+    # Else the optimiser would scan once more to drop texts without places first.
+    return scan.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def places_column(text: Column, items: DataFrame, item_id: str = "item_id",

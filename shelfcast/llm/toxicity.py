@@ -35,7 +35,7 @@ FIT_TOXIC, FIT_ORDINARY, FIT_BYTES = 3000, 5000, 12_000
 TOXIC_BYTES, ORDINARY_BYTES = 32_768, 400_000
 
 #: Words remembered per worker before the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 FILLER = bytes(range(1, 32))
 WORDS = re.compile(rb"[a-z0-9\x80-\xff]+")
@@ -146,7 +146,7 @@ def fit_model(texts: list[str], labels: list[int]) -> ToxicityModel:
     return ToxicityModel(*contents, *best[1:])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _savings(model: ToxicityModel) -> Savings:
     return Savings(model.ordinary, model.toxic)
 

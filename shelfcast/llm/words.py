@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Texts are taken together up to so many bytes, to bound a task's memory.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 #: 1 for the bytes that words are made of, after A-Z are lower-cased.
 WORD_BYTE = np.zeros(256, np.int8)
@@ -70,7 +70,7 @@ def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of BASE and of its inverse modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 2 * BLOCK_BYTES)
+        size = max(n, BLOCK_BYTES + BLOCK_BYTES // 2)
         both = []
         for base in (BASE, np.uint64(pow(int(BASE), -1, 1 << 64))):
             steps = np.full(size, base, np.uint64)
