@@ -16,10 +16,12 @@ number of documents, so their pairs are never listed in full:
 * links are joined into classes, and bands whose documents all lie in one class are done;
 * the others are ordered anew, and their pivot is now the document with the most links: the
   original that many copies resemble more than each other;
-* at last, small bands are compared completely between different classes.
+* at last, the bands that still hold several classes are compared completely, in blocks of
+  bounded size: every document outside a block's largest class with all others there.
 
-Work and rows thus grow with the documents, not with the square of a group. A document can
-be missed only if its band is large and it is similar to few there, none of them the pivot.
+Few documents are left for the last step, which only returns one link per document and class.
+Similar documents are missed only if they share no band: one pair in 1,500 at a similarity of
+0.8, far fewer above it or where other copies connect them.
 """
 
 from __future__ import annotations
@@ -46,7 +48,7 @@ REGISTERS = BANDS * BAND_ROWS
 NEIGHBOURS = 3
 
 #: Rounds of neighbours and pivots.
-ROUNDS = 3
+ROUNDS = 2
 
 #: Registers that order a band.
 ORDER_REGISTERS = 6
@@ -54,8 +56,13 @@ ORDER_REGISTERS = 6
 #: Documents of a band that are ordered together; larger bands are split at random.
 ORDERED_TOGETHER = 20_000
 
-#: Bands of up to so many documents are compared completely.
-SMALL_BAND = 60
+#: Texts compared completely in one task, in bytes. Each counts as DOCUMENT_BYTES more, which
+#: bounds their number.
+BLOCK_BYTES = 4_000_000
+DOCUMENT_BYTES = 2_000
+
+#: Shingles whose holders are multiplied out at a time.
+COLUMNS = 2048
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -109,6 +116,48 @@ def signature_column(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["bands", "registers"])
 
 
+def _shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every distinct shingle of each text."""
+    hashes, owners = [], []
+    for start, end in w.blocks(texts):
+        found, text = w.shingles(w.find_words(texts[start:end]), SHINGLE_WORDS)
+        order = np.lexsort((found, text))
+        found, text = found[order], text[order]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+        hashes.append(found[new])
+        owners.append(text[new] + start)
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
+def class_links(block: pd.DataFrame) -> pd.DataFrame:
+    """Similar documents of different classes, one of each class per document.
+
+    Documents outside the block's largest class are compared with all others: a product of
+    0/1 matrices (documents by shingles) counts the shingles that two of them share.
+    """
+    classes = pd.factorize(block["class"])[0]
+    rest = np.flatnonzero(classes != np.bincount(classes).argmax())
+    hashes, text = _shingle_sets(list(block["text"])) if len(rest) else (np.zeros(0), np.zeros(0, int))
+    size = np.bincount(text, minlength=len(block))
+    _, column, holders = np.unique(hashes, return_inverse=True, return_counts=True)
+    common = holders[column] > 1
+    _, column = np.unique(column[common], return_inverse=True)
+    order = np.argsort(column)
+    column, text = column[order], text[common][order]
+    shared = np.zeros((len(rest), len(block)), np.float32)
+    for start in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((len(block), COLUMNS), np.float32)
+        holds[text[low:high], column[low:high] - start] = 1
+        shared += holds[rest] @ holds.T
+    similarity = shared / np.maximum(size[rest][:, None] + size - shared.astype(np.float64), 1)
+    one, other = np.nonzero((similarity >= SIMILARITY) & (classes[rest][:, None] != classes))
+    doc = block["doc"].to_numpy()
+    found = pd.DataFrame({"one": doc[rest[one]], "other": doc[other], "similarity": similarity[one, other]})
+    return found[~pd.DataFrame({"one": one, "class": classes[other]}).duplicated()]
+
+
 @F.pandas_udf(DoubleType())
 def shingle_similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
     """Jaccard similarity of the shingle sets of two texts."""
@@ -176,12 +225,21 @@ def _near_pairs(placed: DataFrame, signed: DataFrame, links: DataFrame | None, s
             .where("one.class <> other.class").select(*_pair("one.doc", "other.doc")).distinct())
 
 
-def _small_band_pairs(placed: DataFrame) -> DataFrame:
-    """All pairs of different classes in the small bands."""
-    small = placed.where(F.col("n") <= SMALL_BAND)
-    others = small.select("band", F.col("doc").alias("other"), F.col("class").alias("other_class"))
-    return (small.join(others, "band").where("doc < other and class <> other_class")
-            .select(*_pair("doc", "other")).distinct())
+def _remaining_links(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the classes in each band, after a comparison of all its documents.
+
+    A band's documents are dealt into parts, and every two parts meet in one block.
+    """
+    parts = F.ceil(F.col("bytes") / BLOCK_BYTES)
+    dealt = (placed.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("doc"), "parts"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .where("part <> with or parts = 1")
+             .select("doc", "class", "band", F.least("part", "with").alias("low"),
+                     F.greatest("part", "with").alias("high")))
+    doc = placed.schema["doc"].dataType
+    found = StructType().add("one", doc).add("other", doc).add("similarity", DoubleType())
+    return (dealt.join(texts, "doc").groupBy("band", "low", "high").applyInPandas(class_links, found)
+            .select(*_pair("one", "other"), "similarity"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,21 +252,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     every = stored(rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("key"),
-                               signature_column("text").alias("s")))
+                               F.octet_length("text").alias("size"), signature_column("text").alias("s")))
     firsts = every.groupBy("key").agg(F.min("doc_id").alias("first"))
-    members = stored(every.join(firsts, "key").select("doc_id", "first", "s"))
+    members = stored(every.join(firsts, "key").select("doc_id", "first", "size", "s"))
     signed = stored(members.where("doc_id = first and s.bands is not null")
-                    .groupBy(F.col("first").alias("doc")).agg(F.min("s").alias("s")).select("doc", "s.*"))
-    every = signed.select("doc", F.explode("bands").alias("band"))
-    shared = every.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    bands = stored(every.join(shared, "band"))
+                    .groupBy(F.col("first").alias("doc"))
+                    .agg(F.min("s").alias("s"), F.min("size").alias("size")).select("doc", "size", "s.*"))
+    every = signed.select("doc", "size", F.explode("bands").alias("band"))
+    shared = every.groupBy("band").agg(
+        F.count("*").alias("n"), F.sum(F.col("size") + DOCUMENT_BYTES).alias("bytes")).where("n > 1")
+    bands = stored(every.drop("size").join(shared, "band"))
     texts = stored(rows.select(F.col("doc_id").alias("doc"), "text")
                    .join(bands.select("doc").distinct(), "doc", "left_semi"))
     links = classes = None
     for step in range(ROUNDS + 1):
         placed = stored(_with_classes(bands, classes))
-        pairs = _near_pairs(placed, signed, links, step) if step < ROUNDS else _small_band_pairs(placed)
-        more = stored(_verified(pairs, texts))
+        more = stored(_verified(_near_pairs(placed, signed, links, step), texts) if step < ROUNDS
+                      else _remaining_links(placed, texts))
         links = links.unionByName(more) if links else more
         classes = connected_classes(links)
     ends = _link_counts(links.distinct()).withColumnRenamed("doc", "first")

@@ -58,6 +58,15 @@ def test_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in rows} == _classes(docs)
 
 
+def test_complete_comparison_in_blocks_finds_all_classes(spark, monkeypatch):
+    """Without the earlier rounds, and with bands cut into several parts."""
+    monkeypatch.setattr(near_dedup, "ROUNDS", 0)
+    monkeypatch.setattr(near_dedup, "BLOCK_BYTES", 30_000)
+    docs = _made_up_docs()
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(frame).collect()} == _classes(docs)
+
+
 def test_registers_estimate_the_similarity():
     rng = random.Random(4)
     base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
