@@ -27,6 +27,7 @@ from shelfcast.operators import blocks as B
 from shelfcast.operators import evaluation as E
 from shelfcast.operators import linear as L
 from shelfcast.operators import regularization as R
+from shelfcast.operators.forest import prune_forest
 from shelfcast.operators.scoring import LinearScorer, stored_models
 from shelfcast.plans.workspace import recall, remember, run_dir, write_table
 from shelfcast.sources import read_table
@@ -37,6 +38,8 @@ TARGET = schemas.TARGET
 #: a square-root share of features per split, seed 42.
 FOREST_SETTINGS = dict(numTrees=100, maxDepth=20, minInstancesPerNode=3,
                        featureSubsetStrategy="sqrt", seed=42)
+#: Nodes of fewer rows aren't split.
+FOREST_SPLIT_ROWS = 20
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +186,8 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
                                    predictionCol="prediction", cacheNodeIds=True,
                                    checkpointInterval=10, maxMemoryInMB=NODE_MEMORY_MB,
                                    **(settings or FOREST_SETTINGS))
-    model = Pipeline(stages=[assembler, forest]).fit(train)
+    grown = forest.fit(assembler.transform(train))
+    model = PipelineModel([assembler, prune_forest(spark, grown, FOREST_SPLIT_ROWS, f"{out}/forest")])
     model.write().overwrite().save(f"{out}/forest_model")
     spark.createDataFrame([("random_forest", feats)], "model string, expected_columns array<string>") \
         .coalesce(1).write.mode("overwrite").json(f"{out}/forest_model_manifest")
