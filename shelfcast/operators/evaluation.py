@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import metric_aggs, verdict
-from shelfcast.operators.profiling import equal_width_histogram
 
 LINEAR, FOREST = "lineal", "random_forest"
 REGULARIZED = ["ridge", "lasso", "elastic_net"]
@@ -22,15 +21,21 @@ RESIDUAL_BINS = 50
 GRID_BINS = 20
 
 
-def scored_rows(predictions: DataFrame, split: str | None = "test",
+def usable_rows(predictions: DataFrame, split: str | None = "test",
                 models: list[str] | None = None) -> DataFrame:
-    """Usable prediction rows: filtered, null predictions left out, copies once."""
+    """Prediction rows of a split and of some models, without null predictions."""
     df = predictions.where(F.col("prediction").isNotNull())
     if split is not None:
         df = df.where(F.col("split") == split)
     if models is not None:
         df = df.where(F.col("model").isin(models))
-    return df.dropDuplicates(["model", "row_id"])
+    return df
+
+
+def scored_rows(predictions: DataFrame, split: str | None = "test",
+                models: list[str] | None = None) -> DataFrame:
+    """The usable rows, copies once."""
+    return usable_rows(predictions, split, models).dropDuplicates(["model", "row_id"])
 
 
 def _metrics(df: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
@@ -60,14 +65,21 @@ def target_prediction_summary(predictions: DataFrame) -> DataFrame:
 
 def residual_histogram(predictions: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
     """Test residuals (label - prediction) per model in equal-width bins."""
-    rows = scored_rows(predictions).select("model", (F.col("label") - F.col("prediction")).alias("r"))
-    models = sorted(r[0] for r in rows.select("model").distinct().collect())
-    wide = rows.select(*[F.when(F.col("model") == m, F.col("r")).alias(f"m{i}")
-                         for i, m in enumerate(models)])
-    hist = equal_width_histogram(wide, [f"m{i}" for i in range(len(models))], bins,
-                                 value_of=F.col)
-    names = F.create_map(*[x for i, m in enumerate(models) for x in (F.lit(f"m{i}"), F.lit(m))])
-    return hist.select(names[F.col("column")].alias("model"), "bin", "lower", "upper", "rows")
+    residual = (F.col("label") - F.col("prediction")).alias("r")
+    # Copies don't change a range, so ranges need no de-duplication.
+    ranges = (usable_rows(predictions).select("model", residual).where("r is not null")
+              .groupBy("model").agg(F.min("r").alias("low"), F.max("r").alias("high")))
+    widen = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
+    ranges = (ranges.select("model", (F.col("low") - widen).alias("low"), (F.col("high") + widen).alias("high"))
+              .withColumn("width", (F.col("high") - F.col("low")) / bins))
+    place = F.floor((F.col("r") - F.col("low")) / F.col("width")).cast("int") + 1
+    counts = (scored_rows(predictions).select("model", residual).where("r is not null").join(ranges, "model")
+              .groupBy("model", F.least(place, F.lit(bins)).alias("bin")).agg(F.count("*").alias("rows")))
+    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    return grid.join(counts, ["model", "bin"], "left").select(
+        "model", "bin", (F.col("low") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+        (F.col("low") + F.col("bin") * F.col("width")).alias("upper"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
 def actual_vs_predicted(predictions: DataFrame, bins: int = GRID_BINS) -> DataFrame:
@@ -150,7 +162,7 @@ def metrics_by_segment(predictions: DataFrame, features: DataFrame,
         level = F.coalesce(*[F.when(F.col(c) == 1.0, F.lit(c.split(sep, 1)[1])) for c in cols],
                            F.lit("none"))
         level_cols.append(F.struct(F.lit(block).alias("block"), level.alias("level")))
-    seg = features.select("row_id", F.array(*level_cols).alias("segments"))
+    seg = features.where("split = 'test'").select("row_id", F.array(*level_cols).alias("segments"))
     rows = scored_rows(predictions).join(seg, "row_id")
     long = rows.select("model", "label", "prediction", F.inline("segments"))
     return _metrics(long, ["model", "block", "level"], ["rows", "r2", "rmse", "mae"])
