@@ -6,6 +6,10 @@ register keeps the first element that arrives in it. Arrivals are drawn in risin
 so an element stops as soon as its next arrival is later than the last register to fill.
 Two signatures agree in a register with the documents' probability Jaccard similarity.
 
+A document that repeats shingles has a second signature in which each of them weighs the
+same. Its registers agree with the similarity of the shingle sets, so copies that repeat a
+line a different number of times meet as well. The bands of both signatures count.
+
 Equal texts form one class before anything else, so copies cost one row each. Documents
 that agree in all registers of a band are candidates, and a candidate pair is linked if
 the Jaccard similarity of its shingle sets is 0.8 or more. Bands can be shared by any
@@ -69,8 +73,8 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((w.mix(keys) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
 
 
-def signatures(texts: list[str], registers: int = REGISTERS) -> np.ndarray:
-    """One row of register values per text; texts without words have zeros only."""
+def _counted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text number and count of every distinct shingle of each text."""
     hashes, text = w.shingles(w.find_words(texts), SHINGLE_WORDS)
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]
@@ -78,10 +82,14 @@ def signatures(texts: list[str], registers: int = REGISTERS) -> np.ndarray:
     new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(new)
     weight = np.diff(np.append(begin, len(hashes))).astype(np.float64)
-    hashes, text = hashes[begin], text[begin]
+    return hashes[begin], text[begin], weight
 
-    first = np.full(len(texts) * registers, np.inf)
-    holder = np.zeros(len(texts) * registers, np.uint64)
+
+def _filled(hashes: np.ndarray, text: np.ndarray, weight: np.ndarray, texts: int,
+            registers: int) -> np.ndarray:
+    """Register values of ``texts`` texts with these shingles."""
+    first = np.full(texts * registers, np.inf)
+    holder = np.zeros(texts * registers, np.uint64)
     arrival, step = np.zeros(len(hashes)), 0
     while len(hashes):
         step += 1
@@ -97,22 +105,46 @@ def signatures(texts: list[str], registers: int = REGISTERS) -> np.ndarray:
     return holder.reshape(-1, registers)
 
 
+def signatures(texts: list[str], registers: int = REGISTERS) -> np.ndarray:
+    """One row of register values per text; texts without words have zeros only."""
+    return _filled(*_counted_shingles(texts), len(texts), registers)
+
+
+def both_signatures(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures with counted shingles, and those in which all shingles weigh the same."""
+    hashes, text, weight = _counted_shingles(texts)
+    counted = _filled(hashes, text, weight, len(texts), REGISTERS)
+    repeats = np.zeros(len(texts), bool)
+    repeats[text[weight > 1]] = True
+    inside, number = repeats[text], np.cumsum(repeats) - 1
+    even = counted.copy()
+    even[repeats] = _filled(hashes[inside], number[text[inside]], np.ones(inside.sum()),
+                            repeats.sum(), REGISTERS)
+    return counted, even
+
+
+def _band_keys(rows: np.ndarray) -> np.ndarray:
+    keys = np.zeros((len(rows), BANDS), np.uint64)
+    for i in range(BAND_ROWS):
+        keys = w.mix(keys + rows[:, i::BAND_ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
+    return keys.view(np.int64)
+
+
 SIGNATURE = (StructType().add("bands", ArrayType(LongType()))
              .add("registers", ArrayType(IntegerType())))
 
 
 @F.pandas_udf(SIGNATURE)
 def signature_column(texts: pd.Series) -> pd.DataFrame:
-    """Band keys and registers (folded to 32 bits); null for texts without words."""
+    """Distinct band keys of both signatures, and the registers of the one with equal weights
+    (folded to 32 bits); null for texts without words."""
     found = []
     for start, end in w.blocks(texts):
-        rows = signatures(list(texts[start:end]))
-        keys = np.zeros((len(rows), BANDS), np.uint64)
-        for i in range(BAND_ROWS):
-            keys = w.mix(keys + rows[:, i::BAND_ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
-        empty = ~rows.any(axis=1)
-        for key, row, none in zip(keys.view(np.int64), rows.astype(np.uint32).view(np.int32), empty):
-            found.append((None, None) if none else (key, row))
+        counted, even = both_signatures(list(texts[start:end]))
+        keys = np.hstack([_band_keys(counted), _band_keys(even)])
+        empty = ~even.any(axis=1)
+        for key, row, none in zip(keys, even.astype(np.uint32).view(np.int32), empty):
+            found.append((None, None) if none else (np.unique(key), row))
     return pd.DataFrame(found, columns=["bands", "registers"])
 
 

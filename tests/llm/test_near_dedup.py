@@ -67,6 +67,19 @@ def test_complete_comparison_in_blocks_finds_all_classes(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(frame).collect()} == _classes(docs)
 
 
+def test_copies_that_repeat_a_line_differently_often(spark):
+    rng = random.Random(5)
+    docs = []
+    for pair in range(20):
+        body = [f"w{rng.randrange(10**6)}" for _ in range(110)]
+        line = [f"v{rng.randrange(10**6)}" for _ in range(10)]
+        for times in (2, 60):
+            docs.append((len(docs), " ".join([*body[:100], f"x{times}", *body[101:], *line * times])))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(frame).collect()}
+    assert found == {i: i - i % 2 for i, _ in docs}
+
+
 def test_registers_estimate_the_similarity():
     rng = random.Random(4)
     base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
