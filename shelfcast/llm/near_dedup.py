@@ -274,28 +274,22 @@ def _remaining_links(placed: DataFrame, texts: DataFrame) -> DataFrame:
             .select(*_pair("one", "other"), "similarity"))
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id`` and the number of ``links``.
+def _row_classes(rows: DataFrame) -> DataFrame:
+    """``doc``, ``doc_id``, ``class`` and ``links`` of each of ``rows`` (doc, doc_id, text).
 
-    ``class_id`` is the smallest id in the document's class. ``links`` counts the verified
-    links of the document's text to different texts, as far as classes needed them. Null
-    texts count as empty; documents without words are similar only to equal texts.
-    Repeated ids belong to the class of each of their texts, one row for each input row.
+    ``doc`` is a number that no two rows share, and ``class`` is the smallest in the class.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    every = stored(rows.select("doc_id", F.unhex(F.sha2("text", 256)).alias("key"),
+    rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
+    every = stored(rows.select("doc", "doc_id", F.unhex(F.sha2("text", 256)).alias("key"),
                                F.octet_length("text").alias("size"), signature_column("text").alias("s")))
-    firsts = every.groupBy("key").agg(F.min("doc_id").alias("first"))
-    members = stored(every.join(firsts, "key").select("doc_id", "first", "size", "s"))
-    signed = stored(members.where("doc_id = first and s.bands is not null")
-                    .groupBy(F.col("first").alias("doc"))
-                    .agg(F.min("s").alias("s"), F.min("size").alias("size")).select("doc", "size", "s.*"))
+    firsts = every.groupBy("key").agg(F.min("doc").alias("first"))
+    members = stored(every.join(firsts, "key").select("doc", "doc_id", "first", "size", "s"))
+    signed = stored(members.where("doc = first and s.bands is not null").select("doc", "size", "s.*"))
     every = signed.select("doc", "size", F.explode("bands").alias("band"))
     shared = every.groupBy("band").agg(
         F.count("*").alias("n"), F.sum(F.col("size") + DOCUMENT_BYTES).alias("bytes")).where("n > 1")
     bands = stored(every.drop("size").join(shared, "band"))
-    texts = stored(rows.select(F.col("doc_id").alias("doc"), "text")
-                   .join(bands.select("doc").distinct(), "doc", "left_semi"))
+    texts = stored(rows.select("doc", "text").join(bands.select("doc").distinct(), "doc", "left_semi"))
     links = classes = None
     for step in range(ROUNDS + 1):
         placed = stored(_with_classes(bands, classes))
@@ -306,11 +300,32 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ends = _link_counts(links.distinct()).withColumnRenamed("doc", "first")
     return (members.join(classes.withColumnRenamed("doc", "first"), "first", "left")
             .join(ends, "first", "left")
-            .select("doc_id", F.coalesce("class", "first").alias("class_id"),
+            .select("doc", "doc_id", F.coalesce("class", "first").alias("class"),
                     F.coalesce("links", F.lit(0)).alias("links")))
 
 
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id`` and the number of ``links``.
+
+    ``class_id`` is the smallest id in the document's class, null if none there has an id.
+    ``links`` counts the verified links of the document's text to different texts, as far as
+    classes needed them. Null texts count as empty; documents without words are similar only
+    to equal texts. Each row is a document of its own, whether or not others have its id.
+    """
+    found = _row_classes(stored(docs.select(
+        F.monotonically_increasing_id().alias("doc"), F.col(doc_id).alias("doc_id"),
+        F.col(text).alias("text"))))
+    ids = found.groupBy("class").agg(F.min("doc_id").alias("class_id"))
+    return found.join(ids, "class").select("doc_id", "class_id", "links")
+
+
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class, with its columns as they were."""
-    first = near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each class, with its columns as they were.
+
+    It is the one with the smallest id; rows without an id stay only if no other has one.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("doc"), F.struct("*").alias("row")))
+    lowest = F.min(F.struct(F.isnull("doc_id"), "doc_id", "doc")).alias("lowest")
+    kept = (_row_classes(rows.select("doc", "row.doc_id", "row.text")).groupBy("class").agg(lowest)
+            .select("lowest.doc"))
+    return rows.join(kept, "doc", "left_semi").select("row.*")

@@ -100,3 +100,13 @@ def test_word_hashes_depend_on_the_word_alone():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, band int")
     assert near_dedup.near_duplicates(docs).count() == 0
+
+
+def test_unique_texts_without_an_id_stay(spark):
+    docs = [(None, "a text of its own"), (None, "another one, also alone"), (None, "twice here"),
+            (None, "twice here"), (None, "with and without id"), (8, "with and without id"), (9, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = near_dedup.without_near_copies(frame)
+    assert kept.columns == frame.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [docs[0], docs[1], docs[2], docs[5], docs[6]], key=str)
