@@ -110,3 +110,15 @@ def test_unique_texts_without_an_id_stay(spark):
     assert kept.columns == frame.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [docs[0], docs[1], docs[2], docs[5], docs[6]], key=str)
+
+
+def test_rows_that_share_an_id(spark):
+    """A table delivered twice, in which one id also has a second text with a near copy."""
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(6)]
+    docs = [*enumerate(texts[:5]), (2, texts[5]), (7, texts[5] + " more")] * 2
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = near_dedup.near_duplicates(frame).collect()
+    assert sorted((r.doc_id, r.class_id) for r in found) == sorted(
+        [(i, i) for i in range(5)] * 2 + [(2, 2), (7, 2)] * 2)
+    assert sorted(map(tuple, near_dedup.without_near_copies(frame).collect())) == sorted(docs[:6])
