@@ -3,7 +3,9 @@
 A test item of n characters may differ in k = n * 6% characters. Cut into k + 1 pieces,
 at least one piece stands unchanged in any passage within that distance, so an
 Aho-Corasick pass over each document for all pieces finds every candidate place. The
-stretch around it is then measured with Myers' bit-parallel edit distance.
+stretch around it is then measured with Myers' bit-parallel edit distance, from left to
+right until no further place is within the budget. Places of one item share at most k
+characters.
 
 Letters are compared in lower case and white space as plain spaces, one for one, so
 places are positions in the document as it is. Null texts and items hold nothing. Items
@@ -46,14 +48,18 @@ def pieces(item: str, errors: int) -> list[tuple[int, str]]:
     return [(int(a), item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def best_end(item: str, text: str) -> tuple[int, int]:
-    """Least edit distance of ``item`` to any substring of ``text``, and where that ends."""
+def best_end(item: str, text: str, errors: int = -1) -> tuple[int, int]:
+    """Least edit distance of ``item`` to any substring of ``text``, and where that ends.
+
+    The search ends early at the first place within ``errors``: places with the same start
+    end within twice as many characters of each other.
+    """
     where: dict[str, int] = defaultdict(int)
     for i, c in enumerate(item):
         where[c] |= 1 << i
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, distance = full, 0, len(item)
-    best = distance, 0
+    best, last = (distance, 0), len(text)
     for end, c in enumerate(text, 1):
         equal = where.get(c, 0)
         vertical = equal | down
@@ -63,7 +69,11 @@ def best_end(item: str, text: str) -> tuple[int, int]:
         plus, minus = plus << 1, minus << 1
         up, down = (minus | ~(vertical | plus)) & full, plus & vertical & full
         if distance < best[0]:
+            if distance <= errors < best[0]:
+                last = end + 2 * errors
             best = distance, end
+        if end >= last:
+            break
     return best
 
 
@@ -88,25 +98,28 @@ class Finder:
         if not self.items or not text:
             return []
         text = normal(text)
-        stretches: dict[int, list[list[int]]] = defaultdict(list)
+        stretches: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for last, (length, owners) in self.automaton.iter(text):
             for number, offset in owners:
                 start = last + 1 - length - offset - self.errors[number]
                 end = start + len(self.items[number][1]) + 2 * self.errors[number]
                 known = stretches[number]
-                if known and start <= known[-1][1]:
-                    known[-1] = [min(start, known[-1][0]), max(end, known[-1][1])]
-                else:
-                    known.append([start, end])
+                while known and start <= known[-1][1]:
+                    low, high = known.pop()
+                    start, end = min(start, low), max(end, high)
+                known.append((start, end))
         found = []
         for number, known in stretches.items():
-            key, item = self.items[number]
+            (key, item), errors = self.items[number], self.errors[number]
             for start, end in known:
                 start = max(start, 0)
-                distance, stop = best_end(item, text[start:end])
-                if distance <= self.errors[number]:
-                    _, back = best_end(item[::-1], text[start:start + stop][::-1])
-                    found.append((key, start + stop - back, start + stop, distance))
+                distance, length = best_end(item, text[start:end], errors)
+                while distance <= errors:
+                    stop = start + length
+                    _, back = best_end(item[::-1], text[start:stop][::-1])
+                    found.append((key, stop - back, stop, distance))
+                    start = stop - errors
+                    distance, length = best_end(item, text[start:end], errors)
         return sorted(found)
 
 

@@ -59,6 +59,17 @@ def test_every_passage_in_the_budget_is_found(spark):
     assert d.contaminated_places(frame, bench.limit(0)).count() == 0
 
 
+def test_places_close_together_are_all_found():
+    rng = random.Random(7)
+    item = "".join(rng.choices("abcdefgh ", k=90))
+    copies = [item, item, _edited(rng, item, 3), item]
+    text = "#" * 50 + "#".join(copies) + "#" * 50
+    found = d.Finder([(1, item)]).places(text)
+    assert len(found) == 4 and [p[3] == 0 for p in found] == [True, True, False, True]
+    assert [p[1:3] for p in found[:2]] == [(50, 140), (141, 231)]
+    assert d.Finder([(1, item)]).places(item * 3) == [(1, i, i + 90, 0) for i in (0, 90, 180)]
+
+
 def test_more_items_than_one_pass_takes(spark, monkeypatch):
     monkeypatch.setattr(d, "ITEM_CHARS", 100)
     items = [(i, f"number {i} of the invented test items, long enough") for i in range(9)]
