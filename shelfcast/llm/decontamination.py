@@ -8,8 +8,9 @@ right until no further place is within the budget. Places of one item share at m
 characters.
 
 Letters are compared in lower case and white space as plain spaces, one for one, so
-places are positions in the document as it is. Null texts and items hold nothing. Items
-shorter than ``MIN_CHARS`` take no part: such wording turns up by chance.
+places are positions in the document as it is. Null texts and blank items hold nothing.
+Items shorter than ``WORDS_BELOW`` count only as whole words, since such wording turns up
+inside other words by chance.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.06
-MIN_CHARS = 25
+
+#: Characters from which an item may also begin or end inside a word.
+WORDS_BELOW = 25
 
 #: Characters of test items sent to the tasks at once; more items take more passes.
 ITEM_CHARS = 16_000_000
@@ -77,10 +80,21 @@ def best_end(item: str, text: str, errors: int = -1) -> tuple[int, int]:
     return best
 
 
+def whole_words(item: str, text: str, start: int, stop: int, errors: int) -> tuple[int, int, int]:
+    """The place widened to whole words, and the edit distance of all of it to ``item``."""
+    while 0 < start < len(text) and text[start - 1].isalnum() and text[start].isalnum():
+        start -= 1
+    while 0 < stop < len(text) and text[stop - 1].isalnum() and text[stop].isalnum():
+        stop += 1
+    # With more marks than errors at both ends, no character there can be left out for free.
+    marks = "\0" * (errors + 1)
+    return start, stop, best_end(marks + item + marks, marks + text[start:stop] + marks)[0]
+
+
 class Finder:
     """Finds test items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         self.items = [(key, normal(text)) for key, text in items]
         self.errors = [int(len(text) * ERROR_SHARE) for _, text in self.items]
         found = defaultdict(list)
@@ -93,8 +107,8 @@ class Finder:
         if found:
             self.automaton.make_automaton()
 
-    def places(self, text: str) -> list[tuple[int, int, int, int]]:
-        """(item, start, end, distance) of each stretch that holds an item."""
+    def places(self, text: str) -> list[tuple[int | None, int, int, int]]:
+        """(item, start, end, distance) of each place that holds an item."""
         if not self.items or not text:
             return []
         text = normal(text)
@@ -110,17 +124,21 @@ class Finder:
                 known.append((start, end))
         found = []
         for number, known in stretches.items():
-            (key, item), errors = self.items[number], self.errors[number]
+            item, errors = self.items[number][1], self.errors[number]
             for start, end in known:
                 start = max(start, 0)
                 distance, length = best_end(item, text[start:end], errors)
                 while distance <= errors:
                     stop = start + length
                     _, back = best_end(item[::-1], text[start:stop][::-1])
-                    found.append((key, stop - back, stop, distance))
+                    place = stop - back, stop, distance
+                    if len(item) < WORDS_BELOW:
+                        place = whole_words(item, text, stop - back, stop, errors)
+                    if place[2] <= errors:
+                        found.append((number, *place))
                     start = stop - errors
                     distance, length = best_end(item, text[start:end], errors)
-        return sorted(found)
+        return [(self.items[number][0], *place) for number, *place in sorted(found)]
 
 
 @lru_cache(maxsize=1)
@@ -148,12 +166,14 @@ def places_column(text: Column, items: DataFrame, item_id: str = "item_id",
     """Every place in ``text`` that holds one of ``items`` (id, text) within its error budget."""
     usable = items.select(F.col(item_id).cast("long").alias("item_id"),
                           F.col(item_text).alias("text")).where(
-        (F.length("text") >= MIN_CHARS) & F.col("item_id").isNotNull()).distinct()
+        F.col("text").rlike(r"[^\s\xa0]")).distinct()
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + chars // ITEM_CHARS
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
     scans = [_scan(items.sparkSession, text,
-                   sorted(map(tuple, usable.where(part == i).collect()))) for i in range(parts)]
+                   sorted(map(tuple, usable.where(part == i).collect()),
+                          key=lambda item: (item[0] is None, item[0] or 0, item[1])))
+             for i in range(parts)]
     return scans[0] if parts == 1 else F.concat(*scans)
 
 

@@ -1,6 +1,7 @@
 """Passages within the error budget are found, and distances equal a plain table's."""
 
 import random
+import re
 
 from shelfcast.llm import decontamination as d
 
@@ -51,10 +52,11 @@ def test_every_passage_in_the_budget_is_found(spark):
                                   "item_id long, text string")
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     found = d.contaminated_places(frame, bench).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) > 55
+    letter = {(i, 92) for i, text in docs if re.search(r"\ba\b", (text or "").lower())}
+    assert {(r.doc_id, r.item_id) for r in found} == want | letter and len(want) > 55
     exact = next(r for r in found if (r.doc_id, r.item_id) == (0, 0))
     assert (exact.start, exact.end, exact.distance) == (700, 700 + len(items[0][1]), 0)
-    clean = d.without_contaminated(frame, bench)
+    clean = d.without_contaminated(frame, bench.where("item_id <> 92"))
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {i for i, _ in want}
     assert d.contaminated_places(frame, bench.limit(0)).count() == 0
 
@@ -70,6 +72,19 @@ def test_places_close_together_are_all_found():
     assert d.Finder([(1, item)]).places(item * 3) == [(1, i, i + 90, 0) for i in (0, 90, 180)]
 
 
+def test_short_items_and_items_without_an_id(spark):
+    """Invented items; short ones count as whole words, with one error from 17 characters on."""
+    bench = spark.createDataFrame([(1, "Blue whale"), (2, "how tall is the oak"), (None, "x" * 40), (None, "red fox"),
+                                   (3, " \n"), (4, None)], "item_id long, text string")
+    texts = ["a blue\nwhale, blue whales, blue whale", "How tall is the oaks?", "how tall is the oaken door",
+             "so " + "x" * 40, "red fox", "infrared fox", "show tall is the oak", "nothing"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {tuple(r) for r in d.contaminated_places(docs, bench).collect()}
+    assert found == {(0, 1, 2, 12, 0), (0, 1, 27, 37, 0), (1, 2, 0, 20, 1), (3, None, 3, 43, 0),
+                     (4, None, 0, 7, 0), (6, 2, 0, 20, 1)}
+    assert {r.doc_id for r in d.without_contaminated(docs, bench).collect()} == {2, 5, 7}
+
+
 def test_more_items_than_one_pass_takes(spark, monkeypatch):
     monkeypatch.setattr(d, "ITEM_CHARS", 100)
     items = [(i, f"number {i} of the invented test items, long enough") for i in range(9)]
