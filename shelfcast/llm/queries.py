@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (bpe, decontamination, language_id, license_scan, near_dedup, pii, sharding,
-                           topk_search, toxicity, url_filter)
+from shelfcast.llm import (bpe, decontamination, language_id, license_scan, manifest, near_dedup, pii,
+                           sharding, topk_search, toxicity, url_filter)
 
 #: Rank file in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -75,3 +75,14 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of each document's encoding."""
     return bpe.token_digests(table(spark, root, "documents"), ranks_path())
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's proof in the Merkle manifest of the table.
+
+    Every third document is checked with its text lower-cased, which must not pass for the stored one.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    return manifest.merkle_proofs(table(spark, root, "documents"),
+                                  F.when(changed, F.translate("text", capitals, capitals.lower())))
