@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (bpe, decontamination, language_id, license_scan, manifest, near_dedup, pii,
-                           sharding, topk_search, toxicity, url_filter)
+from shelfcast.llm import (bpe, decontamination, language_id, license_scan, manifest, near_dedup, phrases,
+                           pii, sharding, topk_search, toxicity, url_filter)
 
 #: Rank file in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -77,6 +77,11 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return bpe.token_digests(table(spark, root, "documents"), ranks_path())
 
 
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.collocations(table(spark, root, "documents"))
+
+
 def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     """Each document's proof in the Merkle manifest of the table.
 
