@@ -29,7 +29,7 @@ from shelfcast.llm.storage import stored
 LONGEST = 5
 
 #: Text that is mined as one shard, and text whose phrases are counted at a time, in bytes.
-SHARD_BYTES, COUNTED_BYTES = 48_000_000, 12_000_000
+SHARD_BYTES, COUNTED_BYTES = 24_000_000, 6_000_000
 
 #: Bits of the united phrases, as a power of two (16 MB).
 UNION_POWER = 27
@@ -51,7 +51,7 @@ class Shard:
 
     def __init__(self) -> None:
         self.size = self.length = self.pieces = 0
-        self.parts: list[tuple] = []
+        self.parts: list[list] = []
 
     def add(self, texts: list[str], written: bool) -> None:
         for start, end in w.blocks(texts):
@@ -63,13 +63,17 @@ class Shard:
             found = w.Words(data, edges[::2], edges[1::2], edges[:0])
             piece = np.cumsum(kind == 2, dtype=np.int32)
             place = (found.starts + self.length, found.ends + self.length, raw) if written else ()
-            self.parts.append((w.word_hashes(found), piece[found.starts] + self.pieces, *place))
+            self.parts.append([w.word_hashes(found), piece[found.starts] + self.pieces, *place])
             self.size += sum(map(len, encoded)) + len(encoded)
             self.length += len(raw)
             self.pieces += int(piece[-1]) + 1
 
     def column(self, i: int) -> np.ndarray:
-        return np.concatenate([part[i] for part in self.parts])
+        """One column of the parts, which let go of it."""
+        column = np.concatenate([part[i] for part in self.parts])
+        for part in self.parts:
+            part[i] = None
+        return column
 
 
 def shards(batches: Iterator[pd.DataFrame], limit: int, written: bool) -> Iterator[dict[str, Shard]]:
@@ -92,7 +96,7 @@ def phrases(shard: Shard, lang: str, keep: Callable) -> Iterator[tuple[int, np.n
     """
     hashes, piece = shard.column(0), shard.column(1)
     salt = np.frombuffer(lang.encode("utf-8", "replace").ljust(8, b"\0")[-8:], np.uint64)
-    at, keys = np.arange(len(hashes)), w.mix(hashes + salt)
+    at, keys = np.arange(len(hashes), dtype=np.int32), w.mix(hashes + salt)
     for length in range(1, LONGEST + 1):
         kept = keep(keys)
         at, keys = at[kept], keys[kept]
@@ -107,9 +111,12 @@ def frequent_phrases(shard: Shard, lang: str, least: int) -> np.ndarray:
     found = []
 
     def keep(keys: np.ndarray) -> np.ndarray:
-        different, which, count = np.unique(keys, return_inverse=True, return_counts=True)
+        different, count = np.unique(keys, return_counts=True)
         found.append(different[count >= least])
-        return count[which] >= least
+        if not len(found[-1]):
+            return np.zeros(len(keys), bool)
+        near = np.minimum(np.searchsorted(found[-1], keys), len(found[-1]) - 1)
+        return found[-1][near] == keys
 
     for _ in phrases(shard, lang, keep):
         pass

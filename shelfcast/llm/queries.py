@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (bpe, decontamination, language_id, license_scan, manifest, near_dedup, phrases,
-                           pii, sharding, topk_search, toxicity, url_filter)
+from shelfcast.llm import (bpe, decontamination, language_id, license_scan, main_text, manifest, near_dedup,
+                           phrases, pii, sharding, topk_search, toxicity, url_filter)
 
 #: Rank file in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -82,6 +82,11 @@ def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     return phrases.collocations(table(spark, root, "documents"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.main_texts(table(spark, root, "pages"))
+
+
 def document_proofs(spark: SparkSession, root: str) -> DataFrame:
     """Each document's proof in the Merkle manifest of the table.
 
