@@ -45,7 +45,7 @@ MOST_LINKED = 0.5
 
 #: Text of one host in one task, in bytes. It grows with the table so that at most
 #: LARGE_HOSTS hosts are split, and their list stays small.
-PART_BYTES, LARGE_HOSTS = 16_000_000, 100_000
+PART_BYTES, LARGE_HOSTS = 2_000_000, 100_000
 
 #: Where a block stands; the highest zone on a page holds its text.
 CLUTTER, PAGE, MAIN, ARTICLE = range(4)

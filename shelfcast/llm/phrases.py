@@ -18,7 +18,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ LONGEST = 5
 #: Text that is mined as one shard, and text whose phrases are counted at a time, in bytes.
 SHARD_BYTES, COUNTED_BYTES = 24_000_000, 6_000_000
 
+#: Phrases written out at a time.
+WRITTEN = 50_000
+
 #: Bits of the united phrases, as a power of two (16 MB).
 UNION_POWER = 27
 #: Bits in one row of Spark's bitmap functions, as a power of two.
@@ -54,19 +58,18 @@ class Shard:
         self.parts: list[list] = []
 
     def add(self, texts: list[str], written: bool) -> None:
-        for start, end in w.blocks(texts):
-            encoded = [text.encode("utf-8", "replace").lower() for text in texts[start:end]]
-            raw = b"\n".join([b"", *encoded, b""])
-            data = np.frombuffer(raw, np.uint8)
-            kind = KIND[data]
-            edges = np.flatnonzero((kind[1:] == 0) != (kind[:-1] == 0)) + 1
-            found = w.Words(data, edges[::2], edges[1::2], edges[:0])
-            piece = np.cumsum(kind == 2, dtype=np.int32)
-            place = (found.starts + self.length, found.ends + self.length, raw) if written else ()
-            self.parts.append([w.word_hashes(found), piece[found.starts] + self.pieces, *place])
-            self.size += sum(map(len, encoded)) + len(encoded)
-            self.length += len(raw)
-            self.pieces += int(piece[-1]) + 1
+        encoded = [text.encode("utf-8", "replace").lower() for text in texts]
+        raw = b"\n".join([b"", *encoded, b""])
+        data = np.frombuffer(raw, np.uint8)
+        kind = KIND[data]
+        edges = np.flatnonzero((kind[1:] == 0) != (kind[:-1] == 0)) + 1
+        found = w.Words(data, edges[::2], edges[1::2], edges[:0])
+        piece = np.cumsum(kind == 2, dtype=np.int32)
+        place = ((edges + self.length).astype(np.int32).reshape(-1, 2), raw) if written else ()
+        self.parts.append([w.word_hashes(found), piece[found.starts] + np.int32(self.pieces), *place])
+        self.size += sum(map(len, encoded)) + len(encoded)
+        self.length += len(raw)
+        self.pieces += int(piece[-1]) + 1
 
     def column(self, i: int) -> np.ndarray:
         """One column of the parts, which let go of it."""
@@ -76,15 +79,21 @@ class Shard:
         return column
 
 
-def shards(batches: Iterator[pd.DataFrame], limit: int, written: bool) -> Iterator[dict[str, Shard]]:
+def shards(batches: Iterator[pa.RecordBatch], limit: int, written: bool) -> Iterator[dict[str, Shard]]:
     """Shards by language, of about ``limit`` bytes together."""
     found: dict[str, Shard] = {}
     for batch in batches:
-        for lang, texts in batch.groupby("lang", sort=False)["text"]:
-            found.setdefault(lang, Shard()).add(list(texts), written)
-        if sum(shard.size for shard in found.values()) >= limit:
-            yield found
-            found = {}
+        size = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // w.BLOCK_BYTES
+        cuts = [0, *np.flatnonzero(np.diff(size)) + 1, batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            texts: dict[str, list[str]] = {}
+            for lang, text in zip(*(batch[c][start:end].to_pylist() for c in ("lang", "text"))):
+                texts.setdefault(lang, []).append(text)
+            for lang, some in texts.items():
+                found.setdefault(lang, Shard()).add(some, written)
+            if sum(shard.size for shard in found.values()) >= limit:
+                yield found
+                found = {}
     if found:
         yield found
 
@@ -130,26 +139,30 @@ def _union(texts: DataFrame, support: int, shard_bytes: int) -> bytes:
     small = total // SMALL_LANGUAGE + 1
     known = {row.lang: row.bytes for row in sizes.where(F.col("bytes") >= small).collect()}
 
-    def mine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in shards(batches, shard_bytes, written=False):
             for lang, shard in found.items():
                 least = -(-support * shard.size // known.get(lang, small))
                 bits = np.unique(frequent_phrases(shard, lang, least) >> np.uint64(64 - UNION_POWER)).astype(np.int64)
-                yield pd.DataFrame({"row": bits >> ROW_POWER, "bit": bits & ((1 << ROW_POWER) - 1)})
+                yield pa.RecordBatch.from_pydict({"row": bits >> ROW_POWER, "bit": bits & ((1 << ROW_POWER) - 1)})
 
-    rows = texts.mapInPandas(mine, "row long, bit long").groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    rows = texts.mapInArrow(mine, "row long, bit long").groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
     union = np.zeros((1 << UNION_POWER - ROW_POWER, 1 << ROW_POWER - 3), np.uint8)
     for row in rows.collect():
         union[row.row] = np.frombuffer(row.bits, np.uint8)
     return union.tobytes()
 
 
+def _written(lang: str, found: list[str], count: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "phrase": found, "count": count})
+
+
 def phrase_counts(texts: DataFrame, support: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` of every phrase of 1 to LONGEST words that occurs at
     least ``support`` times, and of all words together as the phrase ``''``."""
     shared = texts.sparkSession.sparkContext.broadcast(_union(texts, support, shard_bytes))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         union = np.frombuffer(shared.value, np.uint8)
 
         def keep(keys: np.ndarray) -> np.ndarray:
@@ -158,17 +171,17 @@ def phrase_counts(texts: DataFrame, support: int, shard_bytes: int = SHARD_BYTES
 
         for found in shards(batches, min(COUNTED_BYTES, shard_bytes), written=True):
             for lang, shard in found.items():
-                starts, ends, raw = shard.column(2), shard.column(3), b"".join(part[4] for part in shard.parts)
-                yield pd.DataFrame({"lang": lang, "phrase": [""], "count": [len(starts)]})
+                places, raw = shard.column(2), b"".join(part[3] for part in shard.parts)
+                yield _written(lang, [""], np.array([len(places)]))
                 for length, at, keys in phrases(shard, lang, keep):
-                    if not len(at):
-                        break
                     _, first, times = np.unique(keys, return_index=True, return_counts=True)
-                    spans = zip(starts[at[first]].tolist(), ends[at[first] + length - 1].tolist())
-                    yield pd.DataFrame({"lang": lang, "count": times,
-                                        "phrase": [b" ".join(raw[a:b].split()).decode() for a, b in spans]})
+                    starts, ends = places[at[first], 0], places[at[first] + length - 1, 1]
+                    for i in range(0, len(first), WRITTEN):
+                        some = slice(i, i + WRITTEN)
+                        yield _written(lang, [b" ".join(raw[a:b].split()).decode() for a, b in zip(starts[some], ends[some])],
+                                       times[some])
 
-    return (texts.mapInPandas(count, "lang string, phrase string, count long").groupBy("lang", "phrase")
+    return (texts.mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase")
             .agg(F.sum("count").alias("count")).where((F.col("count") >= support) | (F.col("phrase") == "")))
 
 
