@@ -5,9 +5,13 @@ of that support which the shard has of the language's text. So every shard is mi
 at its own lowered support, the phrases found anywhere are united, and one more pass counts the
 united phrases exactly over all texts.
 
-The union is a bitmap of fixed size over the phrases' hashes. It holds every phrase found; others
-that share a bit are counted as well and fall to the exact support, so the result is exact and no
-task holds more than the bitmap, whatever the corpus.
+Shards are as large as a task's memory allows, so a larger corpus has more of them and lower
+local supports. Words and pairs are therefore counted over all shards first: mining only looks at
+longer phrases in which every pair is frequent, and doesn't drown in rare ones.
+
+What is known to be frequent is a bitmap of fixed size over the phrases' hashes. Others that share
+a bit are counted as well and fall to the exact support, so the result is exact and no task holds
+more than the bitmap, whatever the corpus.
 
 Words are runs of characters other than blanks and tabs, with A-Z lower-cased. Phrases don't
 reach over ``. , ; : ! ?`` or line ends.
@@ -29,7 +33,8 @@ from shelfcast.llm.storage import stored
 #: Words of the longest phrase.
 LONGEST = 5
 
-#: Text that is mined as one shard, and text whose phrases are counted at a time, in bytes.
+#: Least text of a shard (where a task has as much) and text whose phrases are written out
+#: together, in bytes.
 SHARD_BYTES, COUNTED_BYTES = 24_000_000, 6_000_000
 
 #: Phrases written out at a time.
@@ -71,6 +76,14 @@ class Shard:
         self.length += len(raw)
         self.pieces += int(piece[-1]) + 1
 
+    def join(self, other: Shard) -> None:
+        """Add the words of ``other``, which is left empty."""
+        for hashes, piece, *place in other.parts:
+            if place:
+                place[0] += self.length
+            self.parts.append([hashes, piece + np.int32(self.pieces), *place])
+        self.size, self.length, self.pieces = self.size + other.size, self.length + other.length, self.pieces + other.pieces
+
     def column(self, i: int) -> np.ndarray:
         """One column of the parts, which let go of it."""
         column = np.concatenate([part[i] for part in self.parts])
@@ -80,7 +93,11 @@ class Shard:
 
 
 def shards(batches: Iterator[pa.RecordBatch], limit: int, written: bool) -> Iterator[dict[str, Shard]]:
-    """Shards by language, of about ``limit`` bytes together."""
+    """Shards by language, of at least ``limit`` bytes together and less than twice as many.
+
+    Only a task with less text has a smaller one.
+    """
+    full: dict[str, Shard] = {}
     found: dict[str, Shard] = {}
     for batch in batches:
         size = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // w.BLOCK_BYTES
@@ -92,13 +109,16 @@ def shards(batches: Iterator[pa.RecordBatch], limit: int, written: bool) -> Iter
             for lang, some in texts.items():
                 found.setdefault(lang, Shard()).add(some, written)
             if sum(shard.size for shard in found.values()) >= limit:
-                yield found
-                found = {}
-    if found:
-        yield found
+                if full:
+                    yield full
+                full, found = found, {}
+    for lang, shard in found.items():
+        full.setdefault(lang, Shard()).join(shard)
+    if full:
+        yield full
 
 
-def phrases(shard: Shard, lang: str, keep: Callable) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def phrases(shard: Shard, lang: str, keep: Callable, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Length, first words and hashes of the phrases that ``keep`` keeps, by rising length.
 
     A phrase is only looked at if both phrases of one word less in it were kept.
@@ -106,8 +126,8 @@ def phrases(shard: Shard, lang: str, keep: Callable) -> Iterator[tuple[int, np.n
     hashes, piece = shard.column(0), shard.column(1)
     salt = np.frombuffer(lang.encode("utf-8", "replace").ljust(8, b"\0")[-8:], np.uint64)
     at, keys = np.arange(len(hashes), dtype=np.int32), w.mix(hashes + salt)
-    for length in range(1, LONGEST + 1):
-        kept = keep(keys)
+    for length in range(1, longest + 1):
+        kept = keep(length, keys)
         at, keys = at[kept], keys[kept]
         yield length, at, keys
         longer = np.flatnonzero(at[1:] == at[:-1] + 1)
@@ -115,13 +135,54 @@ def phrases(shard: Shard, lang: str, keep: Callable) -> Iterator[tuple[int, np.n
         at, keys = at[longer], w.mix(keys[longer] + hashes[at[longer] + length] + np.uint64(length))
 
 
-def frequent_phrases(shard: Shard, lang: str, least: int) -> np.ndarray:
-    """Hashes of all phrases that occur at least ``least`` times in the shard."""
-    found = []
+class Known:
+    """Frequent phrases as bits of their hashes."""
+
+    def __init__(self, bits: bytes):
+        self.bits = np.frombuffer(bits, np.uint8)
+
+    def among(self, keys: np.ndarray) -> np.ndarray:
+        bit = keys >> np.uint64(64 - UNION_POWER)
+        return self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _with_bits(known: bytes, keys: DataFrame) -> bytes:
+    """``known`` and the bits of ``keys`` (key)."""
+    bit = F.shiftrightunsigned("key", 64 - UNION_POWER)
+    rows = keys.groupBy(F.shiftright(bit, ROW_POWER).alias("row")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << ROW_POWER) - 1))).alias("bits"))
+    union = np.frombuffer(known, np.uint8).reshape(-1, 1 << ROW_POWER - 3).copy()
+    for row in rows.collect():
+        union[row.row] |= np.frombuffer(row.bits, np.uint8)
+    return union.tobytes()
+
+
+def _counted(texts: DataFrame, length: int, known: bytes, support: int, shard_bytes: int) -> DataFrame:
+    """``key`` of the phrases of ``length`` words that are frequent over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
-    def keep(keys: np.ndarray) -> np.ndarray:
-        different, count = np.unique(keys, return_counts=True)
-        found.append(different[count >= least])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = Known(shared.value)
+        for found in shards(batches, shard_bytes, written=False):
+            for lang, shard in found.items():
+                for size, _, keys in phrases(shard, lang, lambda n, k: frequent.among(k) if n < length else slice(None), length):
+                    if size == length:
+                        key, n = np.unique(keys, return_counts=True)
+                        yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": n})
+
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+
+
+def locally_frequent(shard: Shard, lang: str, least: int, frequent: Known) -> np.ndarray:
+    """Hashes of the phrases of three or more words that occur at least ``least`` times in the
+    shard and whose pairs are all frequent."""
+    found = [np.zeros(0, np.uint64)]
+
+    def keep(length: int, keys: np.ndarray) -> np.ndarray:
+        if length < 3:
+            return frequent.among(keys)
+        key, count = np.unique(keys, return_counts=True)
+        found.append(key[count >= least])
         if not len(found[-1]):
             return np.zeros(len(keys), bool)
         near = np.minimum(np.searchsorted(found[-1], keys), len(found[-1]) - 1)
@@ -132,25 +193,21 @@ def frequent_phrases(shard: Shard, lang: str, least: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _union(texts: DataFrame, support: int, shard_bytes: int) -> bytes:
-    """A bitmap of the phrases that are frequent in some shard."""
+def _mined(texts: DataFrame, known: bytes, support: int, shard_bytes: int) -> DataFrame:
+    """``key`` of the longer phrases that are frequent in some shard."""
     sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    small = total // SMALL_LANGUAGE + 1
-    known = {row.lang: row.bytes for row in sizes.where(F.col("bytes") >= small).collect()}
+    small = (sizes.agg(F.sum("bytes")).first()[0] or 0) // SMALL_LANGUAGE + 1
+    large = {row.lang: row.bytes for row in sizes.where(F.col("bytes") >= small).collect()}
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = Known(shared.value)
         for found in shards(batches, shard_bytes, written=False):
             for lang, shard in found.items():
-                least = -(-support * shard.size // known.get(lang, small))
-                bits = np.unique(frequent_phrases(shard, lang, least) >> np.uint64(64 - UNION_POWER)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"row": bits >> ROW_POWER, "bit": bits & ((1 << ROW_POWER) - 1)})
+                least = -(-support * shard.size // large.get(lang, small))
+                yield pa.RecordBatch.from_pydict({"key": locally_frequent(shard, lang, least, frequent).view(np.int64)})
 
-    rows = texts.mapInArrow(mine, "row long, bit long").groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    union = np.zeros((1 << UNION_POWER - ROW_POWER, 1 << ROW_POWER - 3), np.uint8)
-    for row in rows.collect():
-        union[row.row] = np.frombuffer(row.bits, np.uint8)
-    return union.tobytes()
+    return texts.mapInArrow(mine, "key long")
 
 
 def _written(lang: str, found: list[str], count: np.ndarray) -> pa.RecordBatch:
@@ -160,20 +217,18 @@ def _written(lang: str, found: list[str], count: np.ndarray) -> pa.RecordBatch:
 def phrase_counts(texts: DataFrame, support: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``lang``, ``phrase`` and ``count`` of every phrase of 1 to LONGEST words that occurs at
     least ``support`` times, and of all words together as the phrase ``''``."""
-    shared = texts.sparkSession.sparkContext.broadcast(_union(texts, support, shard_bytes))
+    known = bytes(1 << UNION_POWER - 3)
+    for length in (1, 2):
+        known = _with_bits(known, _counted(texts, length, known, support, shard_bytes))
+    shared = texts.sparkSession.sparkContext.broadcast(_with_bits(known, _mined(texts, known, support, shard_bytes)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        union = np.frombuffer(shared.value, np.uint8)
-
-        def keep(keys: np.ndarray) -> np.ndarray:
-            bits = keys >> np.uint64(64 - UNION_POWER)
-            return union[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
-
+        frequent = Known(shared.value)
         for found in shards(batches, min(COUNTED_BYTES, shard_bytes), written=True):
             for lang, shard in found.items():
                 places, raw = shard.column(2), b"".join(part[3] for part in shard.parts)
                 yield _written(lang, [""], np.array([len(places)]))
-                for length, at, keys in phrases(shard, lang, keep):
+                for length, at, keys in phrases(shard, lang, lambda _, k: frequent.among(k)):
                     _, first, times = np.unique(keys, return_index=True, return_counts=True)
                     starts, ends = places[at[first], 0], places[at[first] + length - 1, 1]
                     for i in range(0, len(first), WRITTEN):
