@@ -24,8 +24,12 @@ number of documents, so their pairs are never listed in full:
   bounded size: every document outside a block's largest class with all others there.
 
 Few documents are left for the last step, which only returns one link per document and class.
+Texts are only sent to pairs, and to documents of these last blocks, whose registers agree so
+often that they may be similar: the registers are a tenth of a text.
+
 Similar documents are missed only if they share no band: one pair in 1,500 at a similarity of
-0.8, far fewer above it or where other copies connect them.
+0.8, far fewer above it or where other copies connect them. Too few agreeing registers hide one
+such pair in a million.
 """
 
 from __future__ import annotations
@@ -48,6 +52,9 @@ BANDS = 14
 BAND_ROWS = 4
 REGISTERS = BANDS * BAND_ROWS
 
+#: Registers in which similar documents agree at least.
+AGREEING = 30
+
 #: Documents after it in its band that each document is compared with in a round.
 NEIGHBOURS = 3
 
@@ -63,10 +70,12 @@ ORDERED_TOGETHER = 20_000
 #: Texts compared completely in one task, in bytes. Each counts as DOCUMENT_BYTES more, which
 #: bounds their number.
 BLOCK_BYTES = 4_000_000
-DOCUMENT_BYTES = 2_000
+DOCUMENT_BYTES = 4_000
 
 #: Shingles whose holders are multiplied out at a time.
-COLUMNS = 2048
+COLUMNS = 1024
+#: Documents compared with all others of a block at a time.
+ROWS = 128
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -183,11 +192,30 @@ def class_links(block: pd.DataFrame) -> pd.DataFrame:
         holds = np.zeros((len(block), COLUMNS), np.float32)
         holds[text[low:high], column[low:high] - start] = 1
         shared += holds[rest] @ holds.T
-    similarity = shared / np.maximum(size[rest][:, None] + size - shared.astype(np.float64), 1)
-    one, other = np.nonzero((similarity >= SIMILARITY) & (classes[rest][:, None] != classes))
-    doc = block["doc"].to_numpy()
-    found = pd.DataFrame({"one": doc[rest[one]], "other": doc[other], "similarity": similarity[one, other]})
-    return found[~pd.DataFrame({"one": one, "class": classes[other]}).duplicated()]
+    doc, found = block["doc"].to_numpy(), []
+    for start in range(0, max(len(rest), 1), ROWS):
+        some, common = rest[start:start + ROWS], shared[start:start + ROWS]
+        similarity = common / np.maximum(size[some][:, None] + size - common.astype(np.float64), 1)
+        one, other = np.nonzero((similarity >= SIMILARITY) & (classes[some][:, None] != classes))
+        links = pd.DataFrame({"one": doc[some[one]], "other": doc[other], "similarity": similarity[one, other]})
+        found.append(links[~pd.DataFrame({"one": one, "class": classes[other]}).duplicated()])
+    return pd.concat(found)
+
+
+def may_be_similar(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+    """The documents of a block that agree in enough registers with one of another class."""
+    classes = pd.factorize(block["class"])[0]
+    rest = np.flatnonzero(classes != np.bincount(classes).argmax())
+    registers, close = np.stack(block["registers"].to_numpy()), np.zeros(len(block), bool)
+    for start in range(0, len(rest), ROWS):
+        some = rest[start:start + ROWS]
+        agreeing = np.zeros((len(some), len(block)), np.int16)
+        for column in registers.T:
+            agreeing += column[some][:, None] == column
+        pairs = (agreeing >= AGREEING) & (classes[some][:, None] != classes)
+        close[some] |= pairs.any(axis=1)
+        close |= pairs.any(axis=0)
+    return block.loc[close, ["doc", "class"]].assign(band=key[0], low=key[1], high=key[2])
 
 
 @F.pandas_udf(DoubleType())
@@ -221,6 +249,14 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .where(F.col("similarity") >= SIMILARITY).select("a", "b", "similarity"))
 
 
+def _agreeing(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (a, b) that agree in enough registers to be similar."""
+    for end in ("a", "b"):
+        pairs = pairs.join(signed.select(F.col("doc").alias(end), F.col("registers").alias(f"of_{end}")), end)
+    same = F.zip_with("of_a", "of_b", lambda x, y: (x == y).cast("int"))
+    return pairs.where(F.aggregate(same, F.lit(0), lambda n, x: n + x) >= AGREEING).select("a", "b")
+
+
 def _pair(left: str, right: str) -> list:
     return [F.least(left, right).alias("a"), F.greatest(left, right).alias("b")]
 
@@ -257,7 +293,7 @@ def _near_pairs(placed: DataFrame, signed: DataFrame, links: DataFrame | None, s
             .where("one.class <> other.class").select(*_pair("one.doc", "other.doc")).distinct())
 
 
-def _remaining_links(placed: DataFrame, texts: DataFrame) -> DataFrame:
+def _remaining_links(placed: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Links between the classes in each band, after a comparison of all its documents.
 
     A band's documents are dealt into parts, and every two parts meet in one block.
@@ -270,7 +306,10 @@ def _remaining_links(placed: DataFrame, texts: DataFrame) -> DataFrame:
                      F.greatest("part", "with").alias("high")))
     doc = placed.schema["doc"].dataType
     found = StructType().add("one", doc).add("other", doc).add("similarity", DoubleType())
-    return (dealt.join(texts, "doc").groupBy("band", "low", "high").applyInPandas(class_links, found)
+    block = ["band", "low", "high"]
+    close = StructType().add("doc", doc).add("class", doc).add("band", "long").add("low", "long").add("high", "long")
+    close = stored(dealt.join(signed.select("doc", "registers"), "doc").groupBy(*block).applyInPandas(may_be_similar, close))
+    return (close.join(texts, "doc").groupBy(*block).applyInPandas(class_links, found)
             .select(*_pair("one", "other"), "similarity"))
 
 
@@ -293,8 +332,8 @@ def _row_classes(rows: DataFrame) -> DataFrame:
     links = classes = None
     for step in range(ROUNDS + 1):
         placed = stored(_with_classes(bands, classes))
-        more = stored(_verified(_near_pairs(placed, signed, links, step), texts) if step < ROUNDS
-                      else _remaining_links(placed, texts))
+        more = stored(_verified(_agreeing(_near_pairs(placed, signed, links, step), signed), texts) if step < ROUNDS
+                      else _remaining_links(placed, signed, texts))
         links = links.unionByName(more) if links else more
         classes = connected_classes(links)
     ends = _link_counts(links.distinct()).withColumnRenamed("doc", "first")
