@@ -17,8 +17,7 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +35,7 @@ QUICK_PATTERN = r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!
 NEEDS_FULL_PATTERN = "[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]"
 
 #: Pieces, and prefixes, remembered per worker before the oldest are let go.
-REMEMBERED = 150_000
+REMEMBERED = 60_000
 
 #: Longer pieces fill a table of their own instead of the shared prefixes.
 SHARED_PREFIX_BYTES = 64
@@ -194,14 +193,7 @@ def splitter():
     return lambda text: full(text) if needs_full(text) else quick(text)
 
 
-@lru_cache(maxsize=1)
-def _pieces(lines: bytes) -> _Pieces:
-    return _Pieces(PrefixEncoder(parse_ranks(lines)))
-
-
-@lru_cache(maxsize=1)
-def _vocabulary(lines: bytes) -> list[bytes]:
-    ranks = parse_ranks(lines)
+def _vocabulary(ranks: dict[bytes, int]) -> list[bytes]:
     vocabulary = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         vocabulary[rank] = token
@@ -214,18 +206,17 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def encode_column(docs: DataFrame, text: Column, ranks_path: str) -> Column:
-    """Token ids of ``text``, packed as little-endian unsigned 32-bit integers."""
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+def _encoded(texts: pd.Series, pieces: _Pieces, split) -> list[bytes]:
+    return [b"".join(map(pieces.__getitem__, split(text))) for text in texts]
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, split = _pieces(shared.value), splitter()
-        for texts in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, split(t))) for t in texts],
-                            dtype=object)
 
-    return encode(F.coalesce(text, F.lit("")))
+def _decoded(packed: Iterable[bytes], vocabulary: list[bytes]) -> list[bytes]:
+    return [b"".join(map(vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist())) for ids in packed]
+
+
+def encode_column(docs: DataFrame, text: Column, ranks_path: str) -> Column:
+    """Token ids of ``text``, packed as little-endian unsigned 32-bit integers."""
+    return round_trip_column(docs, text, ranks_path)["token_ids"]
 
 
 def decode_column(docs: DataFrame, ids: Column, ranks_path: str) -> Column:
@@ -234,21 +225,40 @@ def decode_column(docs: DataFrame, ids: Column, ranks_path: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _vocabulary(shared.value)
+        vocabulary = _vocabulary(parse_ranks(shared.value))
         for packed in batches:
-            yield pd.Series([b"".join(map(vocabulary.__getitem__, np.frombuffer(p, "<u4").tolist()))
-                             for p in packed], dtype=object)
+            yield pd.Series(_decoded(packed, vocabulary), dtype=object)
 
     return decode(F.coalesce(ids, F.lit(b"")))
 
 
+def round_trip_column(docs: DataFrame, text: Column, ranks_path: str) -> Column:
+    """``token_ids`` of ``text`` and the bytes they decode to in ``decoded``, from one pass.
+
+    What a task remembers of pieces is let go at its end.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ranks = parse_ranks(shared.value)
+        pieces, vocabulary, split = _Pieces(PrefixEncoder(ranks)), _vocabulary(ranks), splitter()
+        for texts in batches:
+            ids = _encoded(texts, pieces, split)
+            yield pd.DataFrame({"token_ids": ids, "decoded": _decoded(ids, vocabulary)})
+
+    # Else the optimiser would encode once for each of the two columns.
+    return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """``docs`` with its ids in ``token_ids`` and the text they decode to in ``decoded``.
 
     Columns of these names that ``docs`` already has are replaced.
     """
-    encoded = docs.withColumn("token_ids", encode_column(docs, F.col(text), ranks_path))
-    return encoded.withColumn("decoded", decode_column(docs, F.col("token_ids"), ranks_path))
+    kept = [F.col(c) for c in docs.columns if c not in ("token_ids", "decoded")]
+    both = docs.select(F.struct(*kept).alias("row"), round_trip_column(docs, F.col(text), ranks_path).alias("both"))
+    return both.select("row.*", "both.*")
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
