@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -141,17 +140,12 @@ class Finder:
         return [(self.items[number][0], *place) for number, *place in sorted(found)]
 
 
-@lru_cache(maxsize=1)
-def _finder(items: tuple[tuple[int, str], ...]) -> Finder:
-    return Finder(list(items))
-
-
 def _scan(spark: SparkSession, text: Column, items: list[tuple[int, str]]) -> Column:
-    shared = spark.sparkContext.broadcast(tuple(items))
+    shared = spark.sparkContext.broadcast(items)
 
     @F.pandas_udf(PLACES)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = _finder(shared.value)
+        finder = Finder(shared.value)  # let go with the task
         names = "item_id", "start", "end", "distance"
         for texts in batches:
             yield pd.Series([[dict(zip(names, p)) for p in finder.places(t)] for t in texts],

@@ -17,7 +17,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -146,13 +145,9 @@ def fit_model(texts: list[str], labels: list[int]) -> ToxicityModel:
     return ToxicityModel(*contents, *best[1:])
 
 
-@lru_cache(maxsize=1)
-def _savings(model: ToxicityModel) -> Savings:
-    return Savings(model.ordinary, model.toxic)
-
-
-def score_texts(model: ToxicityModel, texts: pd.Series) -> np.ndarray:
-    savings, rows = _savings(model).__getitem__, []
+def score_texts(model: ToxicityModel, texts: pd.Series, known: Savings | None = None) -> np.ndarray:
+    """Scores of ``texts``. ``known`` keeps the savings of words for further calls."""
+    savings, rows = (known if known is not None else Savings(model.ordinary, model.toxic)).__getitem__, []
     for text in texts:
         words = words_of(text)
         rows.append(_features(np.fromiter(map(savings, words), float, len(words)), model.threshold))
@@ -177,8 +172,10 @@ def toxicity_column(docs: DataFrame, text: Column, model: ToxicityModel) -> Colu
 
     @F.pandas_udf(DoubleType())
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = shared.value
+        known = Savings(model.ordinary, model.toxic)  # let go with the task
         for texts in batches:
-            yield pd.Series(score_texts(shared.value, texts))
+            yield pd.Series(score_texts(model, texts, known))
 
     return score(F.coalesce(text, F.lit("")))
 
