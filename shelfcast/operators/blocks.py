@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.functions.names import quoted
+
 SEP = "___"
 #: Columns of a feature table that are not model features.
 NON_FEATURES = ("row_id", "split", "fold", "objetivo")
@@ -23,7 +25,7 @@ def double_columns(df: DataFrame) -> list[str]:
 def _flags(df: DataFrame, cols: list[str] | None) -> DataFrame:
     cols = cols if cols is not None else double_columns(df)
     structs = [F.struct(F.lit(i).alias("place"), F.lit(c).alias("column"),
-                        (F.count_if(F.col(f"`{c}`").isNotNull() & ~F.col(f"`{c}`").isin(0.0, 1.0)) == 0)
+                        (F.count_if(F.col(quoted(c)).isNotNull() & ~F.col(quoted(c)).isin(0.0, 1.0)) == 0)
                         .alias("is_binary")) for i, c in enumerate(cols)]
     return df.agg(F.array(*structs).alias("_r")).select(F.inline("_r"))
 

@@ -26,16 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.functions.numbers import number
 
 SEP = "___"
 NULL_LEVEL = "nan"
 
 
-def _num(name: str):
-    c = F.col(f"`{name}`").try_cast("double")
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
 def _rows(df: DataFrame, structs: list) -> DataFrame:
     return df.agg(F.array(*structs).alias("_r")).select(F.inline("_r"))
 
@@ -53,7 +49,7 @@ def moments_fit(df: DataFrame, cols: list[str]) -> dict:
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
-        v = _num(c)
+        v = number(c)
         aggs += [F.avg(v).alias(f"m{i}"), F.count(v).alias(f"k{i}"),
                  F.var_pop(v).alias(f"v{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     row = df.agg(*aggs).first()
@@ -69,7 +65,7 @@ def moments_fit(df: DataFrame, cols: list[str]) -> dict:
 
 def imputed(c: str, mean: float | None):
     """Column ``c`` with missing values replaced by ``mean``."""
-    return F.coalesce(_num(c), F.lit(mean).cast("double"))
+    return F.coalesce(number(c), F.lit(mean).cast("double"))
 
 
 def zscore(c: str, mean: float | None, scale: float):
@@ -79,8 +75,8 @@ def zscore(c: str, mean: float | None, scale: float):
 
 def impute_mean_report(df: DataFrame, cols: list[str] = schemas.NUMERIC_INPUTS) -> DataFrame:
     """Mean of each column's non-null values and the number of nulls it fills."""
-    structs = [F.struct(F.lit(c).alias("column"), F.avg(_num(c)).alias("mean"),
-                        F.count_if(_num(c).isNull()).alias("filled")) for c in cols]
+    structs = [F.struct(F.lit(c).alias("column"), F.avg(number(c)).alias("mean"),
+                        F.count_if(number(c).isNull()).alias("filled")) for c in cols]
     return _rows(df, structs)
 
 
@@ -88,7 +84,7 @@ def standard_scale_report(df: DataFrame, cols: list[str] = schemas.NUMERIC_INPUT
     """Mean and population deviation after imputation (zero reported as 1)."""
     structs = []
     for c in cols:
-        v = _num(c)
+        v = number(c)
         std = F.sqrt(F.var_pop(v) * F.count(v) / F.count(F.lit(1)))
         structs.append(F.struct(F.lit(c).alias("column"), F.avg(v).alias("mean"),
                                 F.when(std == 0, F.lit(1.0)).otherwise(std).alias("std")))
@@ -209,7 +205,16 @@ def level_counts(df: DataFrame, cols: list[str] = schemas.NOMINAL_INPUTS) -> dic
     return out
 
 
+def level_name(level):
+    """A level's name in columns: ``nan`` for null, so texts like it get an underscore more."""
+    own = F.when(level.rlike(f"^{NULL_LEVEL}_*$"), F.concat(level, F.lit("_"))).otherwise(level)
+    return F.coalesce(own, F.lit(NULL_LEVEL))
+
+
 def dummy_name(block: str, level: str | None) -> str:
+    """The column of a level, named as :func:`level_name` names it."""
+    if level is not None and level.rstrip("_") == NULL_LEVEL:
+        level += "_"
     return f"{block}{SEP}{NULL_LEVEL if level is None else level}"
 
 
@@ -228,9 +233,9 @@ def one_hot_dictionary(df: DataFrame, cols: list[str] = schemas.NOMINAL_INPUTS)
     w = Window.partitionBy("block").orderBy(F.col("level").asc_nulls_last())
     return counted.select(
         "block",
-        F.coalesce("level", F.lit(NULL_LEVEL)).alias("level"),
+        level_name(F.col("level")).alias("level"),
         F.row_number().over(w).cast("int").alias("position"),
-        F.concat("block", F.lit(SEP), F.coalesce("level", F.lit(NULL_LEVEL))).alias("column"),
+        F.concat("block", F.lit(SEP), level_name(F.col("level"))).alias("column"),
         "rows",
         block_order.alias("_b"),
     ).orderBy("_b", "position").drop("_b")

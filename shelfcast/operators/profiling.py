@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from shelfcast import schemas
 from shelfcast.functions.formatting import double_text
+from shelfcast.functions.names import quoted
+from shelfcast.functions.numbers import number
+from shelfcast.operators.quantiles import exact_quantiles
 
 #: Bins of the numeric histograms.
 HISTOGRAM_BINS = 30
@@ -25,12 +28,6 @@ SKETCH_POWER = 14
 APPROX_ACCURACY = 10000
 
 
-def _num(name: str):
-    """A column as double; NaN and text that is no number read as missing."""
-    c = F.col(f"`{name}`").try_cast("double")
-    return F.nanvl(c, F.lit(None).cast("double"))
-
-
 def _is_missing(df: DataFrame, name: str):
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (T.DoubleType, T.FloatType)):
@@ -86,7 +83,7 @@ def distinct_values(raw: DataFrame) -> DataFrame:
     """
     cols = raw.columns
     texts = raw.select(*[_value_text(raw, c).alias(c) for c in cols])
-    long = texts.unpivot([], cols, "column", "value")
+    long = texts.unpivot([], list(map(quoted, cols)), "column", "value")
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -134,21 +131,19 @@ def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def _quartile_fit(clean: DataFrame, cols: list[str], approx: bool = False) -> dict:
-    """Per column: non-null count, q1, median, q3, mean (one scan)."""
-    structs = []
-    for c in cols:
-        v = _num(c)
-        if approx:
-            q = F.percentile_approx(v, [0.25, 0.5, 0.75], APPROX_ACCURACY)
-        else:
-            q = F.percentile(v, [0.25, 0.5, 0.75])
-        structs.append(F.struct(F.lit(c).alias("column"), F.count(v).alias("non_null"),
-                                q.alias("q"), F.avg(v).alias("mean")))
+    """Per column: non-null count, q1, median, q3, mean."""
+    shares = [0.25, 0.5, 0.75]
+    if not approx:
+        values = clean.select(*(number(c).alias(c) for c in cols)).unpivot([], list(map(quoted, cols)), "column", "value")
+        found = exact_quantiles(values, shares)
+    else:
+        structs = [F.struct(F.lit(c).alias("column"), F.count(number(c)).alias("rows"), F.avg(number(c)).alias("mean"),
+                            F.percentile_approx(number(c), shares, APPROX_ACCURACY).alias("quantiles")) for c in cols]
+        found = {r["column"]: r for r in _collect_rows(clean, structs) if r["rows"]}
     out = {}
-    for r in _collect_rows(clean, structs):
-        q = r["q"] or [None, None, None]
-        out[r["column"]] = {"non_null": r["non_null"], "q1": q[0], "median": q[1],
-                            "q3": q[2], "mean": r["mean"]}
+    for c in cols:
+        r = found.get(c, {"rows": 0, "mean": None, "quantiles": [None] * 3})
+        out[c] = dict(zip(("q1", "median", "q3"), r["quantiles"]), non_null=r["rows"], mean=r["mean"])
     return out
 
 
@@ -161,7 +156,7 @@ def _fences(stat: dict) -> tuple:
 
 
 def _outside(c: str, lo: float | None, hi: float | None):
-    v = _num(c)
+    v = number(c)
     if lo is None:
         return F.lit(False)
     return (v < F.lit(lo)) | (v > F.lit(hi))
@@ -188,13 +183,26 @@ def _outlier_report(clean: DataFrame, cols: list[str], approx: bool) -> DataFram
 def iqr_outliers(clean: DataFrame, cols: list[str] = schemas.CLEAN_NUMERIC) -> DataFrame:
     """Values strictly outside the 1.5 IQR fences per column, exact quartiles.
 
-    Quartiles interpolate linearly between sorted values. The exact percentile
-    keeps each distinct value of a column in its buffer; use
-    :func:`iqr_outliers_approx` for columns with very many distinct values.
+    Quartiles interpolate linearly between sorted values. :func:`iqr_outliers_approx` takes
+    fewer passes over the rows.
     """
     return _outlier_report(clean, cols, approx=False)
 
 
+def text_profile(texts: DataFrame) -> DataFrame:
+    """What a table whose columns are all text holds: per column its non-null texts, how many of
+    them are no numbers, and quartiles and outliers of the rest."""
+    filled = _rows(texts, [F.struct(F.lit(c).alias("column"), F.count(quoted(c)).alias("filled")) for c in texts.columns])
+    return (_outlier_report(texts, texts.columns, approx=False).join(filled, "column")
+            .select("column", "filled", (F.col("filled") - F.col("non_null")).alias("unreadable"), "q1", "q3",
+                    "outliers", "outlier_share"))
+
+
+def as_text(table: DataFrame) -> DataFrame:
+    """Every column as text; NaN becomes null."""
+    return table.select(*(F.when(~_is_missing(table, c), F.col(c).cast("string")).alias(c) for c in table.columns))
+
+
 def iqr_outliers_approx(clean: DataFrame, cols: list[str] = schemas.CLEAN_NUMERIC) -> DataFrame:
     """As :func:`iqr_outliers` with sketch quartiles (bounded memory per column)."""
     return _outlier_report(clean, cols, approx=True)
@@ -204,7 +212,7 @@ def quartiles_approx(clean: DataFrame, cols: list[str] = schemas.CLEAN_NUMERIC)
     """Sketch quartiles and median of each column, in one scan."""
     structs = []
     for c in cols:
-        v = _num(c)
+        v = number(c)
         q = F.percentile_approx(v, [0.25, 0.5, 0.75], APPROX_ACCURACY)
         structs.append(F.struct(F.lit(c).alias("column"), F.count(v).alias("non_null"),
                                 q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75")))
@@ -239,7 +247,7 @@ def numeric_diagnostics(clean: DataFrame, cols: list[str] = schemas.DIAGNOSTIC_I
         nn = F.lit(s["non_null"]).cast("double")
         structs.append(F.struct(
             F.lit(c).alias("column"),
-            F.round(F.try_divide(F.count_if(_num(c).isNull()) * 100.0, total), 2)
+            F.round(F.try_divide(F.count_if(number(c).isNull()) * 100.0, total), 2)
             .alias("missing_pct"),
             outl.alias("outliers"),
             F.round(F.coalesce(F.try_divide(outl * 100.0, nn), F.lit(0.0)), 2).alias("outlier_pct")))
@@ -250,8 +258,8 @@ def numeric_diagnostics(clean: DataFrame, cols: list[str] = schemas.DIAGNOSTIC_I
 
 
 def _range_fit(df: DataFrame, cols: list[str]) -> dict:
-    rows = _collect_rows(df, [F.struct(F.lit(c).alias("column"), F.min(_num(c)).alias("lo"),
-                                       F.max(_num(c)).alias("hi")) for c in cols])
+    rows = _collect_rows(df, [F.struct(F.lit(c).alias("column"), F.min(number(c)).alias("lo"),
+                                       F.max(number(c)).alias("hi")) for c in cols])
     return {r["column"]: (r["lo"], r["hi"]) for r in rows}
 
 
@@ -268,7 +276,7 @@ def equal_width_histogram(df: DataFrame, cols: list[str], bins: int,
     Per column the range is [min, max] (widened by 0.5 each way when constant);
     bin b covers [lo + (b-1)w, lo + bw) and the last bin also holds the maximum.
     """
-    value_of = value_of or _num
+    value_of = value_of or number
     spark = df.sparkSession
     ranges = _range_fit(df.select(*[value_of(c).alias(c) for c in cols]), cols)
     grid, cases = [], []
@@ -308,7 +316,7 @@ def boxplot_stats(clean: DataFrame, cols: list[str] = schemas.CLEAN_NUMERIC) ->
         if not s["non_null"]:
             continue
         lo, hi = _fences(s)
-        v = _num(c)
+        v = number(c)
         structs.append(F.struct(
             F.lit(c).alias("column"),
             F.lit(s["q1"]).cast("double").alias("q1"),

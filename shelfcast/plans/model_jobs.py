@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from shelfcast import schemas
 from shelfcast.functions.metrics import metric_aggs
+from shelfcast.functions.names import quoted
 from shelfcast.operators import blocks as B
 from shelfcast.operators import evaluation as E
 from shelfcast.operators import linear as L
@@ -85,8 +86,13 @@ def _metrics(long: DataFrame, keys: list[str], names=("r2", "rmse", "mae")) -> D
 # ------------------------------------------------------------ linear (MLlib)
 
 
+def _input_names(features: list[str]) -> list[str]:
+    """Feature names as the assembler reads them: quoted where they hold a dot."""
+    return [quoted(name) if "." in name else name for name in features]
+
+
 def fit_linear(train: DataFrame, features: list[str]) -> PipelineModel:
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    assembler = VectorAssembler(inputCols=_input_names(features), outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol=TARGET, predictionCol="yhat",
                           solver="normal", regParam=0.0, elasticNetParam=0.0,
                           standardization=False, fitIntercept=True)
@@ -174,12 +180,12 @@ def run_forest_job(spark: SparkSession, root: str, out: str, settings: dict | No
     feats = kept(fr)
     train = train_rows(fr)
     # Fixed partitioning and row order make the forest repeatable.
-    order = ["row_id"] if "row_id" in train.columns else [*feats, TARGET]
+    order = ["row_id"] if "row_id" in train.columns else [*_input_names(feats), TARGET]
     train = train.repartition(1 + train.count() // FOREST_PARTITION_ROWS, *order) \
         .sortWithinPartitions(*order)
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
+    assembler = VectorAssembler(inputCols=_input_names(feats), outputCol="features")
     # Node ids are cached (and checkpointed every 10 levels, cutting lineage so
-    # a lost executor costs at most 10 levels); 2 GB of node statistics per
+    # a lost executor costs at most 10 levels); 1 GB of node statistics per
     # pass lets each scan of the data grow more nodes, so a deep forest needs
     # fewer scans.
     forest = RandomForestRegressor(featuresCol="features", labelCol=TARGET,

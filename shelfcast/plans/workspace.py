@@ -9,6 +9,8 @@ instead of recomputing from the raw export.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,36 @@ def resumable_dir(spark: SparkSession, root: str, *parts: str) -> str:
     return workspace(spark, "runs", input_tag(spark, root), *parts)
 
 
+def path_tag(*paths: str) -> str:
+    """Short name for paths, whatever lies there."""
+    return hashlib.sha1("\n".join(path.rstrip("/") for path in paths).encode()).hexdigest()[:12]
+
+
+def _files(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and time of every file under ``path``."""
+    found, files = {}, file_system(spark, path).listFiles(hadoop_path(spark, path), True)
+    while files.hasNext():
+        file = files.next()
+        found[file.getPath().toString()] = [file.getLen(), file.getModificationTime()]
+    return found
+
+
+def stream_dir(spark: SparkSession, sources: list[str], job: str, history: list[str] = ()) -> str:
+    """The folder of a stream over ``sources``, the same in every application.
+
+    New files under the sources keep it, so the stream goes on with them alone. Only where a
+    file that it has read was changed, or where ``history`` changed at all, it starts afresh.
+    """
+    place = workspace(spark, "streams", path_tag(*sources), job, *(input_tag(spark, path) for path in history))
+    now = {name: state for path in sources for name, state in _files(spark, path).items()}
+    folder, known = json.loads(read_marker(spark, f"{place}/read") or '["", {}]')
+    if not folder or any(now.get(name, state) != state for name, state in known.items()):
+        folder, known = f"{place}/{fresh_tag()}", {}
+    if now.keys() - known.keys():
+        write_marker(spark, f"{place}/read", json.dumps([folder, known | now]))
+    return folder
+
+
 def remember(spark: SparkSession, root: str, job: str, out: str) -> None:
     """Note ``out`` as the latest finished run of ``job`` over this input."""
     write_marker(spark, resumable_dir(spark, root, "latest", job), out)

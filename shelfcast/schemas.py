@@ -58,3 +58,10 @@ PREDICTIONS_SCHEMA = _struct([("row_id", L), ("model", S), ("split", S),
                               ("label", D), ("prediction", D)])
 WEIGHTS_SCHEMA = _struct([("model", S), ("kind", S), ("position", I), ("feature", S),
                           ("coef", D), ("alpha", D), ("l1_ratio", D)])
+FORECASTS_SCHEMA = T.StructType().add("record_id", L).add("scored_at", T.TimestampType()).add("yhat", D)
+LABELS_SCHEMA = T.StructType().add("record_id", L).add("labelled_at", T.TimestampType()).add(LABEL, D)
+
+#: The training table: clean rows, where they come from and, for incoming ones, when they came.
+TRAINING_SCHEMA = T.StructType([
+    *CLEAN_SCHEMA.fields, T.StructField("origin", S), T.StructField("record_id", L),
+    T.StructField("received_at", T.TimestampType()), T.StructField("labelled_at", T.TimestampType())])

@@ -1,4 +1,4 @@
-"""Incoming records: streaming clean, keyed current state, batch counts, scoring.
+"""Incoming records: streaming clean, keyed current state, batch counts.
 
 Records arrive as Parquet files of ``inventory_incoming``. Every streaming job
 reads them with a declared schema, keeps its progress in a checkpoint beside
@@ -20,25 +20,24 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators.cleaning import clean_inventory
-from shelfcast.plans.workspace import exists, read_marker, resumable_dir, write_marker
+from shelfcast.plans.period_table import PeriodTable
+from shelfcast.plans.workspace import exists, stream_dir
 
 #: Seconds after the end of a record's day beyond which it counts as late.
 LATE_AFTER_S = 48 * 3600
 DAY_S = 86400
 KEY = ["store_id", "product_id", "date_timestamp"]
-#: Files that a day's current records are spread over.
-FILES_PER_DAY = 4
 CLEAN_INCOMING_COLUMNS = ["record_id", "batch_id", "received_at"] + [
     c for c in schemas.CLEAN_COLUMNS if c != schemas.LABEL]
 
 
-def incoming_source(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of incoming records from Parquet files under ``path``.
+def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the Parquet files under ``path``.
 
     A folder is watched for new files; a single file is read by watching its
-    folder for that file name only.
+    folder for that file name only. Files count however old they are.
     """
-    reader = spark.readStream.schema(schemas.INCOMING_SCHEMA)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if not is_dir(spark, path):
@@ -60,7 +59,7 @@ def incoming_path(root: str) -> str:
 
 def incoming_dir(spark: SparkSession, root: str, *parts: str) -> str:
     """Folder of the incoming jobs, with their checkpoints."""
-    return resumable_dir(spark, incoming_path(root), "incoming", *parts)
+    return "/".join([stream_dir(spark, [incoming_path(root)], "incoming"), *parts])
 
 
 def append_new(table: str):
@@ -86,7 +85,8 @@ def append_new(table: str):
     return append
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_stream(query_writer, checkpoint: str) -> None:
+    """Process what has arrived since the checkpoint, then stop."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception():
@@ -96,10 +96,10 @@ def _run(query_writer, checkpoint: str) -> None:
 def run_clean_stream(spark: SparkSession, source: str, out: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Append cleaned, de-duplicated incoming records to ``out/table``."""
-    stream = incoming_source(spark, source, files_per_trigger)
-    _run(stream.writeStream.foreachBatch(append_new(f"{out}/table")), f"{out}/checkpoint")
+    stream = file_stream(spark, source, schemas.INCOMING_SCHEMA, files_per_trigger)
+    run_stream(stream.writeStream.foreachBatch(append_new(f"{out}/table")), f"{out}/checkpoint")
     if not exists(spark, f"{out}/table"):
-        return spark.createDataFrame([], clean_incoming_schema())
+        spark.createDataFrame([], clean_incoming_schema()).write.parquet(f"{out}/table")
     return (spark.read.schema(stored_incoming_schema()).parquet(f"{out}/table")
             .select(*CLEAN_INCOMING_COLUMNS))
 
@@ -135,52 +135,37 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     return best.select("_r.*")
 
 
+def state_table(spark: SparkSession, state: str) -> PeriodTable:
+    """The current state, kept per day: late and corrected records rewrite only their own days."""
+    return PeriodTable(spark, state, clean_incoming_schema(), F.col("date_timestamp"), ["store_id", "product_id"])
+
+
 def upsert_current(spark: SparkSession, state: str):
     """foreachBatch function merging a micro-batch into the current-state table.
 
-    The state is kept per day of ``date_timestamp``: a manifest (one row per
-    day) names the folder holding that day's current rows. A batch rewrites
-    only the days it touches, so late or corrected records of recent days do
-    not rewrite the whole history. Each batch writes new day folders and a new
-    manifest under its own version and then moves the ``current`` marker; a
-    batch already applied is skipped, and merging by "latest wins" makes
-    replays and reordering leave the table unchanged.
+    Merging by "latest wins" makes replays and reordering leave the table unchanged.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = f"v{batch_id:012d}"
-        current = read_marker(spark, f"{state}/current")
-        if current == version:
-            return
-        updates = latest_per_key(batch.select(*CLEAN_INCOMING_COLUMNS)).persist()
-        # Days touched by this batch: bounded by the days one delivery spans.
-        days = [r[0] for r in updates.select("date_timestamp").distinct().collect()]
-        manifest = {}
-        if current is not None:
-            manifest = {r.day: r.path for r in spark.read.parquet(f"{state}/manifest/{current}").collect()}
-        previous = [manifest[d] for d in days if d in manifest]
-        if previous:
-            old = spark.read.schema(clean_incoming_schema()).parquet(*previous)
-            updates = latest_per_key(old.unionByName(updates))
-        if days:
-            part = F.pmod(F.xxhash64("store_id", "product_id"), F.lit(FILES_PER_DAY))
-            (updates.withColumn("day", F.col("date_timestamp")).repartition("day", part)
-             .write.mode("overwrite").partitionBy("day").parquet(f"{state}/days/{version}"))
-            for d in days:
-                manifest[d] = f"{state}/days/{version}/day={d}"
-        spark.createDataFrame(sorted(manifest.items()), "day long, path string") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/{version}")
-        write_marker(spark, f"{state}/current", version)
+        state_table(spark, state).merge(latest_per_key(batch.select(*CLEAN_INCOMING_COLUMNS)), f"v{batch_id:012d}",
+                                        lambda old, new: latest_per_key(old.unionByName(new)))
     return merge
 
 
 def current_state(spark: SparkSession, state: str) -> DataFrame:
     """The current-state table: every day's current folder, read together."""
-    current = read_marker(spark, f"{state}/current")
-    paths = [] if current is None else [
-        r.path for r in spark.read.parquet(f"{state}/manifest/{current}").collect()]
-    if not paths:
-        return spark.createDataFrame([], clean_incoming_schema())
-    return spark.read.schema(clean_incoming_schema()).parquet(*paths).select(*CLEAN_INCOMING_COLUMNS)
+    return state_table(spark, state).read()
+
+
+def clean_table_path(spark: SparkSession, root: str) -> str:
+    """Where the clean incoming records are kept, after all that arrived were added."""
+    base = incoming_dir(spark, root)
+    run_clean_stream(spark, incoming_path(root), f"{base}/clean")
+    return f"{base}/clean/table"
+
+
+def clean_records_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The clean incoming records as a stream."""
+    return file_stream(spark, table, clean_incoming_schema())
 
 
 def incoming_upsert_current(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +174,7 @@ def incoming_upsert_current(spark: SparkSession, root: str) -> DataFrame:
     run_clean_stream(spark, incoming_path(root), f"{base}/clean")
     state = f"{base}/current_state"
     stream = spark.readStream.schema(clean_incoming_schema()).parquet(f"{base}/clean/table")
-    _run(stream.writeStream.foreachBatch(upsert_current(spark, state)),
+    run_stream(stream.writeStream.foreachBatch(upsert_current(spark, state)),
          f"{state}/checkpoint")
     return current_state(spark, state)
 
@@ -222,7 +207,7 @@ def incoming_batch_counts(spark: SparkSession, root: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/table")
 
-    _run(batch_counts(stream).writeStream.outputMode("complete").foreachBatch(publish),
+    run_stream(batch_counts(stream).writeStream.outputMode("complete").foreachBatch(publish),
          f"{out}/checkpoint")
     if not exists(spark, f"{out}/table"):
         return batch_counts(spark.read.schema(clean_incoming_schema()).parquet(f"{base}/clean/table"))
@@ -241,41 +226,3 @@ def incoming_late_records(spark: SparkSession, root: str) -> DataFrame:
     """Records that arrived more than 48 hours after their day ended."""
     base = incoming_dir(spark, root)
     return late_records(run_clean_stream(spark, incoming_path(root), f"{base}/clean"))
-
-
-# --------------------------------------------------------------------- scoring
-
-
-def score_stream(clean: DataFrame, feature_model, scorer) -> DataFrame:
-    """Forecast columns for a (streaming) clean incoming DataFrame."""
-    features = clean.select("record_id", "batch_id", "received_at", *KEY,
-                            *feature_model.component_columns(), *feature_model.dummy_columns())
-    return features.select("record_id", "batch_id", "received_at", *KEY,
-                           F.lit(scorer.getOrDefault("modelName")).alias("model"),
-                           scorer.prediction().alias("yhat"))
-
-
-def incoming_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
-    """Score each cleaned incoming record with transforms and a regularized
-    winner fitted from the raw export, writing forecasts as records arrive."""
-    from shelfcast.operators.features import FeatureModel
-    from shelfcast.operators.scoring import LinearScorer
-    from shelfcast.plans.end_to_end import with_folds
-    from shelfcast.plans.features_job import run_feature_job
-    from shelfcast.plans.model_jobs import run_regularization
-
-    base = incoming_dir(spark, root)
-    models = f"{base}/models"
-    fitted = run_feature_job(spark, root, f"{models}/features")
-    feats = fitted["features"]
-    names = fitted["model"].feature_names()
-    table = with_folds(feats, names, f"{models}/with_folds")
-    run_regularization(spark, table, f"{models}/regularization")
-    feature_model = FeatureModel.load(fitted["model_path"])
-    scorer = LinearScorer.load(f"{models}/regularization/winner")
-    run_clean_stream(spark, incoming_path(root), f"{base}/clean")
-    stream = spark.readStream.schema(clean_incoming_schema()).parquet(f"{base}/clean/table")
-    out = f"{base}/forecasts"
-    _run(score_stream(stream, feature_model, scorer).writeStream.format("parquet")
-         .outputMode("append").option("path", f"{out}/table"), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")

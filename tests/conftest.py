@@ -11,7 +11,7 @@ import pytest
 
 from shelfcast.session import build_session
 
-TABLES = ["inventory_raw", "inventory_incoming", "feature_rows",
+TABLES = ["inventory_raw", "inventory_incoming", "incoming_forecasts", "incoming_labels", "feature_rows",
           "model_predictions", "model_weights"]
 
 

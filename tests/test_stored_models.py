@@ -1,8 +1,12 @@
 """Scoring reads what the fitting jobs stored; profiles read tables as they are stored."""
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profiling
+from shelfcast.operators.quantiles import exact_quantiles
 from shelfcast.plans import model_jobs
 from shelfcast.plans.workspace import read_marker, write_marker
 
@@ -24,6 +28,27 @@ def test_numbers_in_text(spark):
     assert row.outliers == 1
 
 
+def test_only_plain_numbers_count(spark):
+    texts = ["1", " 2\u00a0", "3.", ".5", "-1e2", "+7E-1", "5d", "0x1p3", "nan", "inf", "1,299", "1e999", "", "1 2", "S00042",
+             "١", "1e", ".", None]
+    rows = spark.createDataFrame([(x, "1") for x in texts], "x string, `y.z` string")
+    found = {row["column"]: row for row in profiling.text_profile(rows).collect()}
+    assert (found["x"].filled, found["x"].unreadable) == (18, 12)
+    assert (found["y.z"].filled, found["y.z"].unreadable, found["y.z"].outliers) == (19, 0, 0)
+    example = spark.createDataFrame([(x,) for x in ("1", "2", "3", "abc", "100")], "x string")
+    assert tuple(profiling.text_profile(example).first()) == ("x", 5, 1, 1.75, 27.25, 1, 0.25)
+
+
+def test_quantiles_of_many_values(spark):
+    """More different values than ranges, repeated ones and a column of one value."""
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"a": rng.normal(size=5000).round(3), "b": rng.integers(0, 9, 5000).astype(float), "c": 4.0})
+    found = exact_quantiles(spark.createDataFrame(rows).unpivot([], ["a", "b", "c"], "column", "value"), [0, 0.25, 0.5, 0.9, 1])
+    for name in rows:
+        assert found[name]["quantiles"] == pytest.approx(list(rows[name].quantile([0, 0.25, 0.5, 0.9, 1])))
+        assert (found[name]["rows"], found[name]["mean"]) == (5000, pytest.approx(rows[name].mean()))
+
+
 def test_audit_shows_lost_rows(spark):
     raw = spark.range(5)
     audit = profiling.cleaning_audit(raw, raw.where(F.col("id") > 1)).first()

@@ -113,5 +113,5 @@ def test_upsert_stream_equals_batch_latest(spark, feed, tmp_path):
     state = str(tmp_path / "state")
     stream = spark.readStream.schema(I.clean_incoming_schema()).option(
         "maxFilesPerTrigger", 100).parquet(str(tmp_path / "c/table"))
-    I._run(stream.writeStream.foreachBatch(I.upsert_current(spark, state)), state + "/checkpoint")
+    I.run_stream(stream.writeStream.foreachBatch(I.upsert_current(spark, state)), state + "/checkpoint")
     assert _rows(I.current_state(spark, state)) == _rows(I.latest_per_key(clean))
