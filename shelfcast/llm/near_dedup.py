@@ -69,8 +69,8 @@ ORDERED_TOGETHER = 20_000
 
 #: Texts compared completely in one task, in bytes. Each counts as DOCUMENT_BYTES more, which
 #: bounds their number.
-BLOCK_BYTES = 4_000_000
-DOCUMENT_BYTES = 4_000
+BLOCK_BYTES = 3_000_000
+DOCUMENT_BYTES = 3_000
 
 #: Shingles whose holders are multiplied out at a time.
 COLUMNS = 1024

@@ -35,7 +35,7 @@ LONGEST = 5
 
 #: Least text of a shard (where a task has as much) and text whose phrases are written out
 #: together, in bytes.
-SHARD_BYTES, COUNTED_BYTES = 24_000_000, 6_000_000
+SHARD_BYTES, COUNTED_BYTES = 24_000_000, 12_000_000
 
 #: Phrases written out at a time.
 WRITTEN = 50_000

@@ -17,7 +17,13 @@ from shelfcast.llm import (bpe, decontamination, language_id, license_scan, main
 RANKS = "byte_bpe_50k.tiktoken"
 
 
+#: Rows sent to Python at a time. Each holds a whole text, so Spark's 10,000 would be too many.
+TEXTS_AT_ONCE = 2000
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of texts or vectors. The session then sends fewer rows to Python at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
