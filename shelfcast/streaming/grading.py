@@ -24,14 +24,14 @@ def _value(name: str):
     return F.nanvl(F.col(name), F.lit(None).cast("double"))
 
 
-def graded_records(records: DataFrame, forecasts: DataFrame, labels: DataFrame) -> DataFrame:
-    """``batch_id``, ``label`` and ``prediction`` of every record that has both, once.
+def graded_records(records: DataFrame, forecasts: DataFrame, labels: DataFrame, keep=("batch_id",)) -> DataFrame:
+    """The columns to ``keep``, ``label`` and ``prediction`` of every record that has both, once.
 
     All three may be streams. Copies of a row are identical in each of them.
     """
     predicted = forecasts.select("record_id", _value("yhat").alias("prediction")).where("prediction is not null")
     known = labels.select("record_id", _value(schemas.LABEL).alias("label")).where("label is not null")
-    return (records.select("record_id", "batch_id").join(predicted, "record_id").join(known, "record_id")
+    return (records.select("record_id", *keep).join(predicted, "record_id").join(known, "record_id")
             .dropDuplicates(["record_id"]))
 
 
