@@ -25,7 +25,7 @@ number of documents, so their pairs are never listed in full:
 
 Few documents are left for the last step, which only returns one link per document and class.
 Texts are only sent to pairs, and to documents of these last blocks, whose registers agree so
-often that they may be similar: the registers are a tenth of a text.
+often that they may be similar: the registers are 56 bytes.
 
 Similar documents are missed only if they share no band: one pair in 1,500 at a similarity of
 0.8, far fewer above it or where other copies connect them. Too few agreeing registers hide one
@@ -40,7 +40,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, ByteType, DoubleType, LongType, StructType
 
 from shelfcast.llm import words as w
 from shelfcast.llm.components import connected_classes
@@ -140,19 +140,22 @@ def _band_keys(rows: np.ndarray) -> np.ndarray:
 
 
 SIGNATURE = (StructType().add("bands", ArrayType(LongType()))
-             .add("registers", ArrayType(IntegerType())))
+             .add("registers", ArrayType(ByteType())))
 
 
 @F.pandas_udf(SIGNATURE)
 def signature_column(texts: pd.Series) -> pd.DataFrame:
     """Distinct band keys of both signatures, and the registers of the one with equal weights
-    (folded to 32 bits); null for texts without words."""
+    (a byte of each); null for texts without words.
+
+    Bytes of different shingles are equal once in 256 times, so registers seem to agree slightly
+    more often than they do. That lets a few more pairs through to the exact check, none less."""
     found = []
     for start, end in w.blocks(texts):
         counted, even = both_signatures(list(texts[start:end]))
         keys = np.hstack([_band_keys(counted), _band_keys(even)])
         empty = ~even.any(axis=1)
-        for key, row, none in zip(keys, even.astype(np.uint32).view(np.int32), empty):
+        for key, row, none in zip(keys, w.mix(even).astype(np.uint8).view(np.int8), empty):
             found.append((None, None) if none else (np.unique(key), row))
     return pd.DataFrame(found, columns=["bands", "registers"])
 
@@ -322,8 +325,9 @@ def _row_classes(rows: DataFrame) -> DataFrame:
     every = stored(rows.select("doc", "doc_id", F.unhex(F.sha2("text", 256)).alias("key"),
                                F.octet_length("text").alias("size"), signature_column("text").alias("s")))
     firsts = every.groupBy("key").agg(F.min("doc").alias("first"))
-    members = stored(every.join(firsts, "key").select("doc", "doc_id", "first", "size", "s"))
-    signed = stored(members.where("doc = first and s.bands is not null").select("doc", "size", "s.*"))
+    members = stored(every.select("doc", "doc_id", "key").join(firsts, "key").select("doc", "doc_id", "first"))
+    copies = members.where("doc <> first").select("doc")
+    signed = stored(every.where("s.bands is not null").join(copies, "doc", "left_anti").select("doc", "size", "s.*"))
     every = signed.select("doc", "size", F.explode("bands").alias("band"))
     shared = every.groupBy("band").agg(
         F.count("*").alias("n"), F.sum(F.col("size") + DOCUMENT_BYTES).alias("bytes")).where("n > 1")
