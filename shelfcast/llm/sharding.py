@@ -1,6 +1,6 @@
 """A uniform random order for more records than fit in memory, cut into equal shards.
 
-First pass: a seeded hash of the id scatters the records over buckets that fit in memory.
+First pass: a seeded hash of id and text scatters the records over buckets that fit in memory.
 Second pass: each bucket is put in random order by a Fisher-Yates shuffle (Spark's
 ``shuffle`` on an array) and written. The buckets in turn, each in its new order, are the
 shuffled table; shards are equal stretches of it, so their row counts differ by one at most.
@@ -25,6 +25,11 @@ def _text_bytes(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
+def bucket_of(doc_id: str, text: str, buckets: int, seed: int) -> Column:
+    """The bucket that a record is scattered to."""
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id, text), F.lit(buckets))
+
+
 def _starts(counts: DataFrame) -> DataFrame:
     """Position of each bucket's first record: running sums within groups of buckets and over them."""
     group = F.floor(F.col("bucket") / BUCKETS_PER_SUM)
@@ -40,12 +45,13 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 42, doc_id: str =
                     text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` in a random order: ``record`` (all its columns), ``shard`` and ``slot``.
 
-    Slots count from 0 in each shard without gaps. Ids are row identities: rows that repeat
-    an id share a bucket. Null ids and texts are allowed; an empty table has no shards.
+    Slots count from 0 in each shard without gaps. Id and text choose a row's bucket, so rows
+    without an id are spread as well; only rows that repeat both share one. Null ids and texts
+    are allowed; an empty table has no shards.
     """
     total, rows = docs.agg(F.sum(_text_bytes(text)), F.count("*")).first()
     buckets = 1 + (total or 0) // bucket_bytes
-    placed = docs.select(F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(buckets)).alias("bucket"),
+    placed = docs.select(bucket_of(doc_id, text, buckets, seed).alias("bucket"),
                          F.struct(F.col(doc_id).alias("id"), F.struct("*").alias("record")).alias("r"))
     starts = _starts(placed.groupBy("bucket").agg(F.count("*").alias("rows")))
     mixed = (placed.repartition("bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("r")).alias("r"))
@@ -59,9 +65,19 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 42, doc_id: str =
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard, in slot order within each file."""
-    (shuffled.select("record.*", F.col("shard").alias("shard"), F.col("slot").alias("slot"))
-     .write.partitionBy("shard").parquet(path))
+    """Write one folder of Parquet files per shard, in slot order within each file.
+
+    The folders are named ``shard=0`` and so on. If the table has a column ``shard`` or ``slot``
+    itself, the added one gets an underscore more.
+    """
+    taken = {name.lower() for name in shuffled.schema["record"].dataType.names}
+    names = []
+    for name in ("shard", "slot"):
+        while name in taken:
+            name += "_"
+        names.append(name)
+    (shuffled.select("record.*", *(F.col(own).alias(name) for own, name in zip(("shard", "slot"), names)))
+     .write.partitionBy(names[0]).parquet(path))
 
 
 def shard_assignment(docs: DataFrame, shards: int = 8) -> DataFrame:

@@ -31,3 +31,18 @@ def test_digest_columns(spark, tmp_path):
     assert s.shard_assignment(docs.limit(0)).count() == 0
     s.write_shards(s.shuffled_shards(docs, 2), str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_columns_named_like_the_shards_are_kept(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "x", i * 7, "own") for i in range(40)], "doc_id long, text string, shard int, Slot string")
+    s.write_shards(s.shuffled_shards(docs, 4), str(tmp_path / "out"))
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(back.select(*docs.columns).collect()) == sorted(docs.collect())
+    assert Counter(r.shard_ for r in back.collect()) == dict.fromkeys(range(4), 10)
+
+
+def test_rows_without_an_id_are_spread(spark):
+    docs = spark.createDataFrame([(None, f"text {i}") for i in range(5000)], "doc_id long, text string")
+    sizes = docs.groupBy(s.bucket_of("doc_id", "text", 50, seed=42)).count().collect()
+    assert len(sizes) == 50 and max(row["count"] for row in sizes) < 200
+    assert s.shuffled_shards(docs, 8, bucket_bytes=1000).select("record.text").distinct().count() == 5000
