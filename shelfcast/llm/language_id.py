@@ -11,7 +11,6 @@ window is filled up with spaces. Null texts and texts without a letter are ``und
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ EMBEDDING = 8
 FIT_DOCS, FIT_WINDOWS = 600, 6
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -151,8 +149,8 @@ class Predictor:
         weight[begins[1:] - 1] = [len(d) - WINDOW * (len(r) - 1) or 1 for d, r in zip(encoded, rows)]
         total = np.add.reduceat(p * weight[:, None], begins[:-1]) / np.add.reduceat(
             weight, begins[:-1])[:, None]
-        return [(self.net.languages[i], min(float(row[i]), 1.0)) if LETTER.search(text)
-                and self.net.languages else (UNKNOWN, 0.0)
+        return [(self.net.languages[i], min(float(row[i]), 1.0)) if self.net.languages
+                and any(map(str.isalpha, text)) else (UNKNOWN, 0.0)
                 for text, row, i in zip(texts, total, total.argmax(axis=1))]
 
 

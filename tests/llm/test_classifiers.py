@@ -8,7 +8,8 @@ import pytest
 from shelfcast.llm import language_id, toxicity
 
 #: Odd rows made up for the tests.
-ODD = [(-1, None, None), (-2, "", "en"), (-3, "123 ...", "en"), (-4, "x" * 70_000, None), (-5, "a", "en")]
+ODD = [(-1, None, None), (-2, "", "en"), (-3, "123 ...", "en"), (-4, "x" * 70_000, None), (-5, "a", "en"),
+       (-6, "½ ² ① Ⅷ", "en")]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +47,7 @@ def test_language(docs):
     truth = [r.lang_pred == r.lang for r in rows if r.held_out and r.lang and r.doc_id >= 0]
     assert np.mean(truth) > 0.95
     odd = {r.doc_id: r.lang_pred for r in rows if r.doc_id < 0}
-    assert [odd[-1], odd[-2], odd[-3]] == ["und"] * 3 and odd[-4] != "und"
+    assert [odd[-1], odd[-2], odd[-3], odd[-6]] == ["und"] * 4 and odd[-4] != "und"
     assert language_id.document_languages(docs.limit(0)).count() == 0
 
 
