@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import (bpe, decontamination, language_id, license_scan, main_text, manifest, near_dedup,
+from shelfcast.llm import (blocklist, bpe, decontamination, language_id, license_scan, main_text, manifest, near_dedup,
                            phrases, pii, sharding, topk_search, toxicity, url_filter)
 
 #: Rank file in the folder that TOKENIZER_DIR names.
@@ -58,9 +58,14 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def judged_addresses(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page's address is allowed or blocked."""
+    """Whether each page's address is allowed or blocked, by the rules and the published block list."""
     pages = table(spark, root, "pages")
-    return url_filter.judge_urls(pages, url_filter.hosts_by_name(pages))
+    return url_filter.judge_urls(pages, blocklist.blocked_hosts(pages, table(spark, root, "host_blocklist")))
+
+
+def block_list_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How many pages each listed host affects, and how many only it does."""
+    return blocklist.affected_pages(table(spark, root, "pages"), table(spark, root, "host_blocklist"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

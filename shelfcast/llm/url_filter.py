@@ -38,9 +38,6 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"),
          ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
 
-#: Words in host names that put a host on the block list.
-BLOCKED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
-
 
 def host_of(url: str) -> Column:
     """Lower-cased host: what stands between ``://`` and the path; empty if there is none."""
@@ -147,9 +144,3 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules=RULES) -> DataFrame:
     return cascade.mark(parts, "host", "listed").select(
         "page_id", "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))
-
-
-def hosts_by_name(pages: DataFrame, blocked_words=BLOCKED_HOST_WORDS) -> DataFrame:
-    """The block list: hosts of ``pages`` with one of the words in their name."""
-    return (pages.select(host_of("url").alias("key")).distinct()
-            .where(F.arrays_overlap(F.split("key", "[.-]"), F.array(*map(F.lit, blocked_words)))))

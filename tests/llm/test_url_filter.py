@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import url_filter as u
+from shelfcast.llm.blocklist import blocked_hosts
 
 
 @pytest.mark.parametrize("segments", [2000, 0])
@@ -28,9 +29,11 @@ def test_pages(spark):
         (5, "http://spam-farm.example.org/x://y", "spam-farm.example.org", "/x://y", None, "block"),
         (6, "http://badexample.net/es/1", "badexample.net", "/es/1", "net/es/", "block"),
         (7, None, "", "", None, "allow"), (8, "no address", "", "", None, "allow"),
+        (10, "http://me@Ads.Spam-Farm.example.org:80", "me@ads.spam-farm.example.org:80", "", None, "block"),
         (9, "x\n://a.org?q", "a.org", "", None, "allow"), (9, "http://ÀB.org/", "Àb.org", "/", None, "allow"),
     ]
     table = spark.createDataFrame([(p[0], p[1], "x") for p in pages], "page_id long, url string, host string")
-    rows = u.judge_urls(table, u.hosts_by_name(table)).collect()
+    listed = spark.createDataFrame([(" SPAM-farm.example.org.",), ("org.a",), (None,)], "host string")  # made up
+    rows = u.judge_urls(table, blocked_hosts(table, listed)).collect()
     assert sorted(map(tuple, rows), key=str) == sorted(((p[0], *p[2:]) for p in pages), key=str)
-    assert u.judge_urls(table.limit(0), u.hosts_by_name(table.limit(0))).count() == 0
+    assert u.judge_urls(table.limit(0), blocked_hosts(table.limit(0), listed)).count() == 0
