@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import forest
 from shelfcast.plans import model_jobs
 
 
@@ -38,3 +39,25 @@ def test_importances_and_predictions(spark, small_root, fitted):
     assert scored.prediction.max() <= train.objetivo.max()
     error = np.square(test.objetivo - test.prediction).sum()
     assert 1 - error / np.square(test.objetivo - test.objetivo.mean()).sum() >= 0.6
+
+
+def test_large_nodes_are_split_together(spark, small_root, tmp_path, monkeypatch):
+    """No task grows a branch of more than BRANCH_ROWS rows, and the forest is as good as ever."""
+    most, finish = 60, forest._Top.finish
+
+    def checked(self, key, rows):
+        assert sum(sum(x) for x in rows["weights"].to_pylist()) <= most
+        return finish(self, key, rows)
+    monkeypatch.setattr(forest, "BRANCH_ROWS", most)
+    monkeypatch.setattr(forest._Top, "finish", checked)
+    rows = model_jobs.feature_rows(spark, small_root)
+    job = model_jobs.run_forest_job(spark, small_root, str(tmp_path), {**model_jobs.FOREST_SETTINGS, "numTrees": 10})
+    nodes = spark.read.parquet(f"{tmp_path}/forest/grown/data").select("treeID", "nodeData.*").toPandas()
+    inner = nodes[nodes.leftChild >= 0]
+    count = nodes.set_index(["treeID", "id"]).rawCount.to_dict()
+    assert len(count) == len(nodes) and nodes.rawCount.min() >= 3
+    assert all(count[t, i] == count[t, 2 * i] + count[t, 2 * i + 1] for t, i in zip(inner.treeID, inner.id))
+    test = job["model"].transform(rows.where("split = 'test'")).toPandas()
+    assert len(test) == rows.where("split = 'test'").count()
+    error = np.square(test.objetivo - test.prediction).sum()
+    assert 1 - error / np.square(test.objetivo - test.objetivo.mean()).sum() >= 0.6
