@@ -61,3 +61,27 @@ def test_large_nodes_are_split_together(spark, small_root, tmp_path, monkeypatch
     assert len(test) == rows.where("split = 'test'").count()
     error = np.square(test.objetivo - test.prediction).sum()
     assert 1 - error / np.square(test.objetivo - test.objetivo.mean()).sum() >= 0.6
+
+
+def test_forest_is_scored_in_parts(spark, small_root, fitted, monkeypatch):
+    """Rows and trees are dealt out to tasks; repeated rows stay, and every way gives equal values."""
+    path = fitted[1]["path"]
+    rows = model_jobs.feature_rows(spark, small_root)
+    rows = rows.unionByName(rows.where("row_id < 50"))
+
+    def scored(some):
+        return sorted(map(tuple, forest.ForestModel.load(spark, path).transform(some).select("row_id", "prediction").collect()))
+    whole = scored(rows)
+    monkeypatch.setattr(forest, "SCORED_ROWS", 100)
+    assert len(whole) == rows.count() and whole == scored(rows.repartition(7))
+    # Following the stored nodes by hand gives the same value.
+    model, row = forest.ForestModel.load(spark, path), rows.orderBy("row_id").first()
+    values = []
+    for _, tree in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").toPandas().groupby("treeID"):
+        nodes, at = tree.set_index("id"), 1
+        while nodes.leftChild[at] >= 0:
+            feature = nodes.featureIndex[at]
+            left = row[model.features[feature]] <= model.starts[feature][nodes.cut[at]]
+            at = nodes.leftChild[at] if left else nodes.rightChild[at]
+        values.append(nodes.prediction[at])
+    assert np.isclose(dict(whole)[row.row_id], np.mean(values))
