@@ -25,3 +25,7 @@ def test_the_remainder_is_taken_from_written_rows(spark, small_root, monkeypatch
     monkeypatch.setattr(cleaning_job, "training_remainder", lambda clean, held: seen.append(files(clean)) or real(clean, held))
     cleaning_job.remainder_table(spark, small_root)
     assert "inventory_raw" not in seen[0]
+
+
+def test_the_backtest_reads_written_rows(spark, small_root):
+    assert "inventory_raw" not in files(history_jobs.monthly_backtest_job(spark, small_root))
