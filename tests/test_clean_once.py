@@ -29,3 +29,10 @@ def test_the_remainder_is_taken_from_written_rows(spark, small_root, monkeypatch
 
 def test_the_backtest_reads_written_rows(spark, small_root):
     assert "inventory_raw" not in files(history_jobs.monthly_backtest_job(spark, small_root))
+
+
+def test_store_models_read_written_rows(spark, small_root, monkeypatch):
+    seen, real = [], history_jobs.fit_store_models
+    monkeypatch.setattr(history_jobs, "fit_store_models", lambda clean, out: seen.append(files(clean)) or real(clean, out))
+    history_jobs.store_models_job(spark, small_root)
+    assert "inventory_raw" not in seen[0]
