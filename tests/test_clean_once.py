@@ -36,3 +36,11 @@ def test_store_models_read_written_rows(spark, small_root, monkeypatch):
     monkeypatch.setattr(history_jobs, "fit_store_models", lambda clean, out: seen.append(files(clean)) or real(clean, out))
     history_jobs.store_models_job(spark, small_root)
     assert "inventory_raw" not in seen[0]
+
+
+def test_first_models_are_fitted_on_written_rows(spark, small_root, monkeypatch, tmp_path):
+    seen, real = [], promotion.fit_models
+    monkeypatch.setattr(promotion, "models_dir", lambda *_: str(tmp_path))
+    monkeypatch.setattr(promotion, "fit_models", lambda spark, rows, *more: seen.append(files(rows)) or real(spark, rows, *more))
+    promotion.stored_models(spark, small_root)
+    assert "inventory_raw" not in seen[0]
