@@ -115,3 +115,15 @@ def test_upsert_stream_equals_batch_latest(spark, feed, tmp_path):
         "maxFilesPerTrigger", 100).parquet(str(tmp_path / "c/table"))
     I.run_stream(stream.writeStream.foreachBatch(I.upsert_current(spark, state)), state + "/checkpoint")
     assert _rows(I.current_state(spark, state)) == _rows(I.latest_per_key(clean))
+
+
+def test_streams_keep_their_state_on_disk(spark, feed, tmp_path):
+    """And leave the session's own settings as they were."""
+    before = {key: spark.conf.get(key, None) for key in I.STATE_ON_DISK}
+    records = I.file_stream(spark, feed[0], spark.read.parquet(feed[0]).schema, files_per_trigger=2)
+    seen = []
+    I.run_stream(records.dropDuplicates(["record_id"]).writeStream.foreachBatch(lambda rows, _: seen.append(rows.count())),
+                 str(tmp_path / "checkpoint"))
+    assert sum(seen) == spark.read.parquet(feed[0]).select("record_id").distinct().count()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert before == {key: spark.conf.get(key, None) for key in I.STATE_ON_DISK}
