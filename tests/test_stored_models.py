@@ -49,6 +49,12 @@ def test_quantiles_of_many_values(spark):
         assert (found[name]["rows"], found[name]["mean"]) == (5000, pytest.approx(rows[name].mean()))
 
 
+def test_outliers_come_from_the_counted_values(spark):
+    values = spark.range(-5, 101).selectExpr("'x' as column", "cast(if(id = 100, 900, id) as double) as value")
+    found = exact_quantiles(values, [0.0, 0.5], lambda quantiles: (quantiles[0] + 2, quantiles[1] + 100))["x"]
+    assert found["quantiles"] == [-5, 47.5] and found["outliers"] == 3  # -5, -4 and 900
+
+
 def test_audit_shows_lost_rows(spark):
     raw = spark.range(5)
     audit = profiling.cleaning_audit(raw, raw.where(F.col("id") > 1)).first()
