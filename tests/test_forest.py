@@ -85,3 +85,11 @@ def test_forest_is_scored_in_parts(spark, small_root, fitted, monkeypatch):
             at = nodes.leftChild[at] if left else nodes.rightChild[at]
         values.append(nodes.prediction[at])
     assert np.isclose(dict(whole)[row.row_id], np.mean(values))
+
+
+def test_scoring_sends_no_rows_to_every_machine(spark, small_root, fitted, capsys):
+    """Even few rows are joined with their predictions in shuffled parts: their size as files says little."""
+    scored = fitted[1]["model"].transform(model_jobs.feature_rows(spark, small_root))
+    scored.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
