@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import features as FE
+from shelfcast.operators.profiling import numeric_diagnostics
+from shelfcast.operators.splits import assign_split, labelled_rows
 from shelfcast.plans.cleaning_job import clean_table
+from shelfcast.plans.features_job import run_feature_job
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +72,17 @@ def test_model_persists_and_ignores_new_rows(spark, clean, tmp_path):
     unseen = clean.limit(3).withColumn("region", F.lit("atlantis"))
     row = back.transform(unseen).select([c for c in back.dummy_names() if c.startswith("region")]).collect()
     assert all(sum(r) == 0 for r in row)
+
+
+def test_feature_job_reads_only_needed_columns(spark, small_root, tmp_path, capsys):
+    """The split is stored with the training rows, and missing values are known once the others are counted."""
+    out = str(tmp_path)
+    job = run_feature_job(spark, small_root, out)
+    training = job["prepared"]["training"]
+    expected = assign_split(training.drop("split"), on=schemas.CLEAN_COLUMNS)
+    assert training.exceptAll(expected.select(*training.columns)).isEmpty()
+    counts = {r["split"]: r["count"] for r in labelled_rows(training).groupBy("split").count().collect()}
+    assert counts == {r["split"]: r["count"] for r in job["features"].groupBy("split").count().collect()}
+    capsys.readouterr()
+    numeric_diagnostics(training).explain()
+    assert "ReadSchema: struct<>" in capsys.readouterr().out
