@@ -25,7 +25,8 @@ number of documents, so their pairs are never listed in full:
 
 Few documents are left for the last step, which only returns one link per document and class.
 Texts are only sent to pairs, and to documents of these last blocks, whose registers agree so
-often that they may be similar: the registers are 56 bytes.
+often that they may be similar: the registers are 56 bytes. Texts that share no band with others
+are left out where they are read, before any shuffle.
 
 Similar documents are missed only if they share no band: one pair in 1,500 at a similarity of
 0.8, far fewer above it or where other copies connect them. Too few agreeing registers hide one
@@ -38,7 +39,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, ByteType, DoubleType, LongType, StructType
 
@@ -72,6 +73,11 @@ ORDERED_TOGETHER = 20_000
 BLOCK_BYTES = 3_000_000
 DOCUMENT_BYTES = 3_000
 
+#: Bits of the filter for texts that are needed, as a power of two (2 MB).
+FILTER_POWER = 24
+#: Bits in one row of Spark's bitmap functions, as a power of two.
+ROW_POWER = 15
+
 #: Shingles whose holders are multiplied out at a time.
 COLUMNS = 1024
 #: Documents compared with all others of a block at a time.
@@ -242,6 +248,27 @@ def shingle_similarity(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterat
         yield pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
 
+def may_be_among(wanted: DataFrame) -> Column:
+    """True for the ids (doc) of ``wanted``, and for few others.
+
+    The ids' hashes are kept as a bitmap of fixed size, whatever their number.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64("doc"), 64 - FILTER_POWER)
+    parts = wanted.groupBy(F.shiftright(bit, ROW_POWER).alias("row")).agg(
+        F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << ROW_POWER) - 1))).alias("bits"))
+    bits = np.zeros((1 << FILTER_POWER - ROW_POWER, 1 << ROW_POWER - 3), np.uint8)
+    for part in parts.collect():
+        bits[part.row] = np.frombuffer(part.bits, np.uint8)
+    shared = wanted.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy(np.int64)
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return marked(bit)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough. All texts are shuffled once, those in
     pairs once more."""
@@ -332,7 +359,8 @@ def _row_classes(rows: DataFrame) -> DataFrame:
     shared = every.groupBy("band").agg(
         F.count("*").alias("n"), F.sum(F.col("size") + DOCUMENT_BYTES).alias("bytes")).where("n > 1")
     bands = stored(every.drop("size").join(shared, "band"))
-    texts = stored(rows.select("doc", "text").join(bands.select("doc").distinct(), "doc", "left_semi"))
+    wanted = stored(bands.select("doc").distinct())
+    texts = stored(rows.select("doc", "text").where(may_be_among(wanted)).join(wanted, "doc", "left_semi"))
     links = classes = None
     for step in range(ROUNDS + 1):
         placed = stored(_with_classes(bands, classes))

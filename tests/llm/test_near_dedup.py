@@ -122,3 +122,13 @@ def test_rows_that_share_an_id(spark):
     assert sorted((r.doc_id, r.class_id) for r in found) == sorted(
         [(i, i) for i in range(5)] * 2 + [(2, 2), (7, 2)] * 2)
     assert sorted(map(tuple, near_dedup.without_near_copies(frame).collect())) == sorted(docs[:6])
+
+
+def test_only_needed_texts_pass_the_filter(spark):
+    ids = spark.range(0, 1 << 40, 1 << 28).withColumnRenamed("id", "doc")  # 4096 ids, far apart
+    wanted = ids.where("doc % 3 = 0")
+    kept = {row.doc for row in ids.where(near_dedup.may_be_among(wanted)).collect()}
+    needed = {row.doc for row in wanted.collect()}
+    assert needed <= kept
+    assert len(kept) < len(needed) + 20
+    assert ids.where(near_dedup.may_be_among(wanted.limit(0))).isEmpty()
