@@ -18,7 +18,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 
 
 #: Rows sent to Python at a time. Each holds a whole text, so Spark's 10,000 would be too many.
-TEXTS_AT_ONCE = 2000
+TEXTS_AT_ONCE = 500
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -25,3 +25,9 @@ def test_odd_rows(spark, small_root):
             kept = stage(spark, rows, small_root)
             assert kept.columns == rows.columns and kept.count() <= rows.count()
         assert STAGES[-1][1](spark, rows, small_root).count() == rows.count()
+
+
+def test_few_texts_are_sent_to_python_at_a_time(spark, small_root):
+    queries.table(spark, small_root, "documents")
+    rows = spark.range(0, 3000, 1, 1).mapInPandas(lambda batches: (b.head(1).assign(id=len(b)) for b in batches), "id long")
+    assert max(row.id for row in rows.collect()) <= 500
