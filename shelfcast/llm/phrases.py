@@ -37,6 +37,9 @@ LONGEST = 5
 #: together, in bytes.
 SHARD_BYTES, COUNTED_BYTES = 24_000_000, 12_000_000
 
+#: Text whose words or pairs are counted together, in bytes. All of them are counted, so they need more memory.
+PAIRED_BYTES = 6_000_000
+
 #: Phrases written out at a time.
 WRITTEN = 50_000
 
@@ -142,8 +145,15 @@ class Known:
         self.bits = np.frombuffer(bits, np.uint8)
 
     def among(self, keys: np.ndarray) -> np.ndarray:
-        bit = keys >> np.uint64(64 - UNION_POWER)
-        return self.bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+        bit = (keys >> np.uint64(64 - UNION_POWER)).astype(np.uint32)
+        return self.bits[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1 == 1
+
+
+def in_batches(**columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The columns in batches of WRITTEN rows, as Spark holds a whole batch in memory."""
+    every = pa.RecordBatch.from_pydict(columns)
+    for i in range(0, every.num_rows, WRITTEN):
+        yield every.slice(i, WRITTEN)
 
 
 def _with_bits(known: bytes, keys: DataFrame) -> bytes:
@@ -163,12 +173,12 @@ def _counted(texts: DataFrame, length: int, known: bytes, support: int, shard_by
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = Known(shared.value)
-        for found in shards(batches, shard_bytes, written=False):
+        for found in shards(batches, min(PAIRED_BYTES, shard_bytes), written=False):
             for lang, shard in found.items():
                 for size, _, keys in phrases(shard, lang, lambda n, k: frequent.among(k) if n < length else slice(None), length):
                     if size == length:
                         key, n = np.unique(keys, return_counts=True)
-                        yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": n})
+                        yield from in_batches(key=key.view(np.int64), n=n)
 
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
 
@@ -205,7 +215,7 @@ def _mined(texts: DataFrame, known: bytes, support: int, shard_bytes: int) -> Da
         for found in shards(batches, shard_bytes, written=False):
             for lang, shard in found.items():
                 least = -(-support * shard.size // large.get(lang, small))
-                yield pa.RecordBatch.from_pydict({"key": locally_frequent(shard, lang, least, frequent).view(np.int64)})
+                yield from in_batches(key=locally_frequent(shard, lang, least, frequent).view(np.int64))
 
     return texts.mapInArrow(mine, "key long")
 

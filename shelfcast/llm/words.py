@@ -58,9 +58,12 @@ def find_words(texts: Sequence[str]) -> Words:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that all bits depend on all bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))  # a new array, changed in place from here on
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)

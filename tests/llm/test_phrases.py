@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import phrases
@@ -66,3 +68,11 @@ def test_local_support_adds_up(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_counts_leave_python_in_small_batches():
+    keys = np.arange(2 * phrases.WRITTEN + 7)
+    found = list(phrases.in_batches(key=keys, n=keys * 2))
+    assert [batch.num_rows for batch in found] == [phrases.WRITTEN, phrases.WRITTEN, 7]
+    assert pa.Table.from_batches(found)["n"].to_pylist() == (keys * 2).tolist()
+    assert not list(phrases.in_batches(key=keys[:0]))
